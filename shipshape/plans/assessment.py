@@ -136,3 +136,84 @@ def schema_assessment(spark: SparkSession, root: str) -> DataFrame:
 def schema_assessment_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the schema assessment and write it as a table."""
     return _write_and_read(spark, "schema-assessment", "schema_assessment", schema_assessment(spark, root))
+
+
+# DuckDB statements of what some of these queries return, over the tables registered
+# as views under their names; the tests compare the Spark queries with them.
+RISK_ROLLUP_SQL = """
+WITH g AS (
+  SELECT source_database, source_table, count(*) AS columns,
+         count(*) FILTER (WHERE risk = 'Low') AS low_columns,
+         count(*) FILTER (WHERE risk = 'Medium') AS medium_columns,
+         count(*) FILTER (WHERE risk = 'High') AS high_columns,
+         count(*) FILTER (WHERE approved = true) AS approved_columns
+  FROM column_mappings GROUP BY source_database, source_table
+  UNION ALL
+  SELECT '*', '*', count(*), count(*) FILTER (WHERE risk = 'Low'), count(*) FILTER (WHERE risk = 'Medium'),
+         count(*) FILTER (WHERE risk = 'High'), count(*) FILTER (WHERE approved = true)
+  FROM column_mappings)
+SELECT *,
+       CASE WHEN high_columns > 0 THEN 'High' WHEN medium_columns > 0 THEN 'Medium'
+            WHEN low_columns > 0 THEN 'Low' END AS worst_risk,
+       CASE WHEN high_columns > 0 THEN 'caution' WHEN medium_columns > 0 THEN 'review' ELSE 'go' END AS verdict
+FROM g
+"""
+
+BUILD_MAPPINGS_SQL = """
+SELECT mapping_id, source_table, source_column, target_table,
+       CASE WHEN target_column IS NULL OR trim(target_column) = '' THEN source_column ELSE trim(target_column) END
+         AS target_column,
+       CASE WHEN risk = 'Low' THEN 'Direct' WHEN risk = 'Medium' THEN 'Type Conversion' ELSE 'Review Required' END
+         AS transformation,
+       coalesce(risk = 'Low', false) AS approved,
+       CASE WHEN confidence IS NULL OR isnan(confidence) THEN 0.95
+            ELSE least(1.0, greatest(0.0, CASE WHEN confidence <= 1 THEN confidence
+                                               WHEN confidence <= 10 THEN confidence / 10
+                                               ELSE confidence / 100 END)) END AS confidence
+FROM column_mappings
+"""
+
+NARROW_TYPES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM col_catalog WHERE side = 'source' AND engine = 'oracle'),
+r AS (
+  SELECT database_name, owner, table_name, column_name, upper(data_type) AS t, data_precision AS p,
+         data_scale AS s, data_length FROM c)
+SELECT database_name, owner, table_name, column_name,
+  CASE WHEN t = 'NUMBER' AND p IS NOT NULL AND s = 0 AND p <= 9 THEN 'INT'
+       WHEN t = 'NUMBER' AND p IS NOT NULL AND s = 0 AND p <= 18 THEN 'BIGINT'
+       WHEN t = 'NUMBER' AND p IS NOT NULL THEN 'DECIMAL(' || p || ',' || coalesce(s, 0) || ')'
+       WHEN t = 'NUMBER' THEN 'DECIMAL(38,10)'
+       WHEN t = 'VARCHAR2' THEN 'NVARCHAR(' || data_length || ')'
+       WHEN t = 'DATE' THEN 'DATETIME2' WHEN t = 'CLOB' THEN 'NVARCHAR(MAX)' WHEN t = 'BLOB' THEN 'VARBINARY(MAX)'
+       WHEN t IN ('TIMESTAMP', 'TIMESTAMP(6)', 'TIMESTAMP(9)') THEN 'DATETIME2(7)' ELSE 'UNKNOWN' END AS target_type,
+  CASE WHEN t = 'NUMBER' AND p IS NOT NULL THEN 'Compatible' WHEN t = 'NUMBER' THEN 'Warning'
+       WHEN t IN ('VARCHAR2', 'DATE', 'CLOB', 'BLOB', 'TIMESTAMP', 'TIMESTAMP(6)', 'TIMESTAMP(9)') THEN 'Warning'
+       ELSE 'Error' END AS status,
+  CASE WHEN t = 'NUMBER' AND p IS NOT NULL THEN 'Low' WHEN t = 'NUMBER' THEN 'Medium'
+       WHEN t IN ('VARCHAR2', 'TIMESTAMP', 'TIMESTAMP(6)', 'TIMESTAMP(9)') THEN 'Low'
+       WHEN t IN ('DATE', 'CLOB', 'BLOB') THEN 'Medium' ELSE 'High' END AS risk,
+  CASE WHEN t = 'NUMBER' AND p IS NOT NULL AND s = 0 AND p <= 9 THEN 0.98
+       WHEN t = 'NUMBER' AND p IS NOT NULL AND s = 0 AND p <= 18 THEN 0.97
+       WHEN t = 'NUMBER' AND p IS NOT NULL THEN 0.95 WHEN t = 'NUMBER' THEN 0.75
+       WHEN t = 'VARCHAR2' THEN 0.92 WHEN t = 'DATE' THEN 0.90 WHEN t IN ('CLOB', 'BLOB') THEN 0.85
+       WHEN t IN ('TIMESTAMP', 'TIMESTAMP(6)', 'TIMESTAMP(9)') THEN 0.92 ELSE 0.0 END AS confidence
+FROM r
+"""
+
+CATALOG_COLUMNS_SQL = """
+WITH o AS (SELECT DISTINCT database_name, owner, object_name FROM obj_catalog
+           WHERE side = 'source' AND object_type IN ('TABLE', 'BASE TABLE')),
+c AS (SELECT DISTINCT * FROM col_catalog WHERE side = 'source')
+SELECT c.database_name, c.owner, c.table_name, c.column_name, c.ordinal_position,
+  CASE WHEN upper(trim(data_type)) IN ('CHAR', 'NCHAR', 'VARCHAR', 'NVARCHAR', 'VARCHAR2', 'NVARCHAR2', 'RAW',
+                                        'BINARY', 'VARBINARY')
+         THEN upper(trim(data_type)) || '(' || CASE WHEN data_length = -1 THEN 'MAX' ELSE CAST(data_length AS VARCHAR) END || ')'
+       WHEN upper(trim(data_type)) IN ('NUMBER', 'DECIMAL', 'NUMERIC') AND data_precision IS NOT NULL
+         THEN upper(trim(data_type)) || '(' || data_precision || ',' || coalesce(data_scale, 0) || ')'
+       WHEN upper(trim(data_type)) = 'FLOAT' AND data_precision IS NOT NULL
+         THEN upper(trim(data_type)) || '(' || data_precision || ')'
+       ELSE upper(trim(data_type)) END AS type_text,
+  upper(trim(nullable)) IN ('Y', 'YES') AS is_nullable
+FROM c WHERE EXISTS (SELECT 1 FROM o WHERE o.database_name = c.database_name AND o.owner = c.owner
+                                       AND o.object_name = c.table_name)
+"""

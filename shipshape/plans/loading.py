@@ -340,3 +340,73 @@ def load_and_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     store.write_report(run_id, "metrics", metrics_frame(spark, [result]))
     target = store.read(ORDERS.target_table)
     return write_reconcile_report(store, run_id, safe_checks(spark, root, target), store.read(STATE))
+
+
+def stream_incremental_load(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The incremental load of src_orders run as a checkpointed file stream until caught up."""
+    from shipshape.streaming.incremental import stream_incremental_load as run_stream
+
+    store = open_store(spark, root, "stream-load")
+    return run_stream(store, ORDERS, orders_mapping(spark, root), SRC_ORDERS_SCHEMA,
+                      table_path(root, ORDERS.source_table), max_files_per_trigger)
+
+
+# DuckDB statements of what some of these queries return, over the tables registered
+# as views under their names; the tests compare the Spark queries with them.
+_TABLE_PAIRS_SQL = """
+WITH src AS (
+  SELECT DISTINCT database_name, owner, object_name, num_rows FROM obj_catalog
+  WHERE side = 'source' AND object_type IN ('TABLE', 'BASE TABLE')),
+tgt AS (
+  SELECT database_name, lower(object_name) AS lname, count(*) AS matches, max(num_rows) AS t_rows
+  FROM obj_catalog WHERE side = 'target' GROUP BY database_name, lower(object_name)),
+pairs AS (
+  SELECT s.database_name, s.owner, s.object_name, s.num_rows AS source_rows,
+         CASE WHEN t.matches = 1 THEN t.t_rows END AS target_rows
+  FROM src s LEFT JOIN tgt t ON s.database_name = t.database_name AND lower(s.object_name) = t.lname)
+"""
+
+DELTA_PLAN_SQL = _TABLE_PAIRS_SQL + """
+SELECT database_name, owner, object_name, source_rows, target_rows,
+       CASE WHEN source_rows IS NULL OR target_rows IS NULL THEN 'blocked'
+            WHEN target_rows = 0 AND source_rows > 0 THEN 'new'
+            WHEN source_rows = target_rows THEN 'unchanged'
+            WHEN source_rows > target_rows THEN 'changed' ELSE 'blocked' END AS state,
+       CASE WHEN source_rows > target_rows THEN source_rows - target_rows ELSE 0 END AS delta
+FROM pairs
+"""
+
+CHECK_TOTALS_SQL = _TABLE_PAIRS_SQL + """
+SELECT 'totals' AS check_name, CAST(coalesce(sum(source_rows), 0) AS VARCHAR) AS source_value,
+       CAST(coalesce(sum(target_rows), 0) AS VARCHAR) AS target_value, count(*) AS tables,
+       count(*) FILTER (WHERE source_rows = target_rows) AS tables_matched,
+       CASE WHEN coalesce(sum(source_rows), 0) = coalesce(sum(target_rows), 0)
+             AND count(*) FILTER (WHERE source_rows = target_rows) = count(*) AND count(*) >= 1
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM pairs
+"""
+
+ESTIMATE_VOLUME_SQL = """
+WITH src AS (
+  SELECT DISTINCT database_name, owner, object_name, num_rows FROM obj_catalog
+  WHERE side = 'source' AND object_type IN ('TABLE', 'BASE TABLE')),
+rows AS (
+  SELECT database_name, owner, object_name, num_rows FROM src
+  UNION ALL
+  SELECT '*', '*', '*', coalesce(sum(num_rows), 0) FROM src)
+SELECT database_name, owner, object_name, num_rows,
+       CASE WHEN num_rows >= 10000000 THEN 50000 WHEN num_rows >= 1000000 THEN 20000 ELSE 5000 END AS batch_size
+FROM rows
+"""
+
+BOOTSTRAP_WATERMARK_SQL = """
+SELECT 'src_orders' AS source_table,
+       CASE WHEN (SELECT count(*) FROM tgt_orders) > 0 THEN (SELECT max(row_scn) FROM src_orders) END AS last_scn,
+       (SELECT count(*) FROM tgt_orders) > 0 AND (SELECT max(row_scn) FROM src_orders) IS NOT NULL AS bootstrapped
+"""
+
+SCAN_SINCE_VERSION_SQL = """
+SELECT * FROM src_orders
+WHERE (SELECT max(last_scn) FROM load_state WHERE source_table = 'src_orders') IS NULL
+   OR row_scn > (SELECT max(last_scn) FROM load_state WHERE source_table = 'src_orders')
+"""

@@ -141,3 +141,94 @@ def top_ranked(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def ranked_with_group_stats(spark: SparkSession, root: str) -> DataFrame:
     return V.ranked_with_group_stats(read_table(spark, root, CUSTOMERS), "customer_id", "city", "credit_limit")
+
+
+# DuckDB statements of what some of these queries return, over the tables registered
+# as views under their names; the tests compare the Spark queries with them.
+NULL_PROFILE_SQL = """
+SELECT 'order_id' AS column_name, count(*) - count(order_id) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'customer_id' AS column_name, count(*) - count(customer_id) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'product_id' AS column_name, count(*) - count(product_id) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'order_date' AS column_name, count(*) - count(order_date) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'quantity' AS column_name, count(*) - count(quantity) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'total_amount' AS column_name, count(*) - count(total_amount) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'unit_price' AS column_name, count(*) - count(unit_price) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'high_precision_value' AS column_name, count(*) - count(high_precision_value) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'status' AS column_name, count(*) - count(status) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'ship_ts' AS column_name, count(*) - count(ship_ts) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'payload' AS column_name, count(*) - count(payload) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'notes' AS column_name, count(*) - count(notes) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'row_scn' AS column_name, count(*) - count(row_scn) AS null_count, count(*) AS total_rows FROM src_orders
+UNION ALL
+SELECT 'last_modified' AS column_name, count(*) - count(last_modified) AS null_count, count(*) AS total_rows FROM src_orders
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT order_id, count(*) AS occurrences FROM src_orders GROUP BY order_id HAVING count(*) > 1
+ORDER BY occurrences DESC, order_id ASC NULLS LAST
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+SELECT count(*) AS duplicate_groups, coalesce(sum(n), 0) AS duplicate_rows
+FROM (SELECT count(*) AS n FROM src_orders GROUP BY order_id HAVING count(*) > 1)
+"""
+
+ORDER_SOURCE_COLUMNS = ("order_id", "customer_id", "product_id", "order_date", "quantity", "total_amount",
+                        "unit_price", "high_precision_value", "status", "ship_ts", "payload", "notes", "row_scn",
+                        "last_modified")
+_ORDER_MAPPING_SQL = ("FROM column_mappings WHERE source_table = 'src_orders' AND target_table = 'tgt_orders' "
+                      "AND approved = true AND target_column IS NOT NULL AND trim(target_column) != ''")
+
+NOT_NULL_VIOLATIONS_SQL = (
+    "SELECT source_column AS column_name, CASE source_column "
+    + " ".join(f"WHEN '{c}' THEN (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM src_orders)"
+               for c in ORDER_SOURCE_COLUMNS)
+    + f" END AS null_rows {_ORDER_MAPPING_SQL} AND target_nullable = 'N'")
+
+ORPHAN_COUNTS_SQL = """
+SELECT 'src_orders' AS child_table, 'customer_id' AS child_column, 'src_customers' AS parent_table,
+       'customer_id' AS parent_column, count(*) AS orphan_rows
+FROM src_orders o WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM src_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'tgt_orders', 'customer_id', 'src_customers', 'customer_id', count(*)
+FROM tgt_orders o WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM src_customers c WHERE c.customer_id = o.customer_id)
+"""
+
+TRUNCATION_RISK_SQL = (
+    "WITH m AS (SELECT source_column, CAST(regexp_extract(upper(target_type), '^N?VARCHAR[(]([0-9]+)[)]$', 1) AS INT) "
+    f"AS n {_ORDER_MAPPING_SQL} AND regexp_matches(upper(target_type), '^N?VARCHAR[(][0-9]+[)]$')) "
+    "SELECT source_column AS column_name, n AS max_allowed, CASE source_column "
+    + " ".join(f"WHEN '{c}' THEN (SELECT coalesce(max(length(CAST({c} AS VARCHAR))), 0) FROM src_orders)"
+               for c in ("status", "notes"))
+    + " END AS max_length, CASE source_column "
+    + " ".join(f"WHEN '{c}' THEN (SELECT count(*) FILTER (WHERE length({c}) > m.n) FROM src_orders)"
+               for c in ("status", "notes"))
+    + " END AS rows_over FROM m")
+
+GROUP_SUMMARY_SQL = """
+SELECT city, count(*) AS customers, sum(credit_limit) AS total_credit,
+       CAST(sum(credit_limit) AS DOUBLE) / count(credit_limit) AS avg_credit, max(credit_limit) AS max_credit
+FROM src_customers GROUP BY city
+"""
+
+GROUP_SUMMARY_TEXT_SQL = """
+SELECT 'RETAIL' AS segment, count(*) AS customers,
+       CAST(coalesce(sum(credit_limit), 0) AS DECIMAL(22,2)) AS total_credit,
+       'RETAIL: ' || CAST(count(*) AS VARCHAR) || ' customers, credit '
+       || CAST(CAST(coalesce(sum(credit_limit), 0) AS DECIMAL(22,2)) AS VARCHAR) || ' as of 2025-06-30' AS summary
+FROM src_customers WHERE segment = 'RETAIL'
+"""

@@ -115,3 +115,65 @@ def compare_rows_sample(spark: SparkSession, root: str, sample_size: int = 1000)
     """Row comparison on the ``sample_size`` source keys with the smallest key hash."""
     src, tgt, pairs = order_pairs(spark, root)
     return compare_rows_op(src, tgt, pairs, KEYS[0], VERSION, sample_size=sample_size)
+
+
+def column_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """One row per mapped column with the outcome of each column check."""
+    from shipshape.operators.report import column_matrix as matrix
+
+    return matrix(reconcile(spark, root))
+
+
+def table_status(spark: SparkSession, root: str) -> DataFrame:
+    """Passed and failed checks per table and category of the full reconciliation."""
+    from shipshape.operators.report import table_status as status
+
+    return status(reconcile(spark, root))
+
+
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, rejected rows, verdict and retry candidates of the full reconciliation."""
+    from shipshape.operators.report import validation_summary as summary
+
+    return summary(reconcile(spark, root), read_table(spark, root, "load_state"))
+
+
+# DuckDB statements of what some of these checks return, over the tables registered as
+# views under their names; the tests compare the Spark queries with them.
+ROW_COUNT_SQL = """
+SELECT 'src_orders' AS table_name, '*' AS column_name, 'row_count' AS check_name, 'completeness' AS category,
+       CAST(s.n AS VARCHAR) AS source_value, CAST(t.n AS VARCHAR) AS target_value,
+       CASE WHEN s.n = t.n THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(*) AS n FROM src_orders) s, (SELECT count(*) AS n FROM tgt_orders) t
+"""
+
+KEY_NULLS_SQL = """
+SELECT 'src_orders' AS table_name, 'order_id' AS column_name, 'key_nulls' AS check_name, 'integrity' AS category,
+       CAST(s.n AS VARCHAR) AS source_value, CAST(t.n AS VARCHAR) AS target_value,
+       CASE WHEN s.n = 0 AND t.n = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(*) FILTER (WHERE order_id IS NULL) AS n FROM src_orders) s,
+     (SELECT count(*) FILTER (WHERE order_id IS NULL) AS n FROM tgt_orders) t
+"""
+
+KEY_DUPLICATES_SQL = """
+SELECT 'src_orders' AS table_name, 'order_id' AS column_name, 'key_duplicates' AS check_name,
+       'integrity' AS category, CAST(s.n AS VARCHAR) AS source_value, CAST(t.n AS VARCHAR) AS target_value,
+       CASE WHEN s.n = 0 AND t.n = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(*) - count(DISTINCT order_id) AS n FROM src_orders) s,
+     (SELECT count(*) - count(DISTINCT order_id) AS n FROM tgt_orders) t
+"""
+
+NO_NEW_DUPLICATES_SQL = """
+SELECT 'src_orders' AS table_name, 'order_id' AS column_name, 'no_new_duplicates' AS check_name,
+       'integrity' AS category, CAST(s.n AS VARCHAR) AS source_value, CAST(t.n AS VARCHAR) AS target_value,
+       CASE WHEN t.n <= s.n THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(*) - count(DISTINCT order_id) AS n FROM src_orders) s,
+     (SELECT count(*) - count(DISTINCT order_id) AS n FROM tgt_orders) t
+"""
+
+REJECTED_ROWS_SQL = """
+SELECT source_table AS table_name, '*' AS column_name, 'rejected_rows' AS check_name, 'completeness' AS category,
+       CAST(coalesce(last_failed_rows, 0) AS VARCHAR) AS source_value, '0' AS target_value,
+       CASE WHEN coalesce(last_failed_rows, 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM load_state
+"""

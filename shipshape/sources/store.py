@@ -38,17 +38,17 @@ class TableStore:
         self._fs = self._Path(self.root).getFileSystem(conf)
 
     # -- file helpers -------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
-    def _write_new_file(self, path: str, text: str) -> None:
+    def write_new_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
-    def _read_file(self, path: str) -> str:
+    def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -64,7 +64,7 @@ class TableStore:
 
     def _commit_numbers(self) -> list[int]:
         d = f"{self.root}/commits"
-        if not self._exists(d):
+        if not self.exists(d):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(d))]
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
@@ -74,7 +74,7 @@ class TableStore:
         nums = self._commit_numbers()
         if not nums:
             return {"number": -1, "tables": {}, "meta": {}}
-        data = json.loads(self._read_file(f"{self.root}/commits/{nums[-1]:08d}.json"))
+        data = json.loads(self.read_text(f"{self.root}/commits/{nums[-1]:08d}.json"))
         data["number"] = nums[-1]
         return data
 
@@ -83,7 +83,7 @@ class TableStore:
         last = self.latest_commit()
         merged = {**last["tables"], **tables}
         number = last["number"] + 1
-        self._write_new_file(f"{self.root}/commits/{number:08d}.json",
+        self.write_new_text(f"{self.root}/commits/{number:08d}.json",
                              json.dumps({"tables": merged, "meta": meta or {}}, default=str))
         return number
 
@@ -138,12 +138,12 @@ class TableStore:
         """Store one part of a run report as self-describing JSON under the run's folder."""
         path = f"{self.reports_path()}/run_id={run_id}/{part}"
         df.coalesce(1).write.mode("errorifexists").json(path)
-        self._write_new_file(f"{path}/_schema.json", df.schema.json())
+        self.write_new_text(f"{path}/_schema.json", df.schema.json())
         return path
 
     def report_runs(self) -> list[str]:
         d = self.reports_path()
-        if not self._exists(d):
+        if not self.exists(d):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(d))]
         return sorted(n.split("=", 1)[1] for n in names if n.startswith("run_id="))
@@ -153,5 +153,5 @@ class TableStore:
         from pyspark.sql.types import StructType
 
         path = f"{self.reports_path()}/run_id={run_id}/{part}"
-        schema = StructType.fromJson(json.loads(self._read_file(f"{path}/_schema.json")))
+        schema = StructType.fromJson(json.loads(self.read_text(f"{path}/_schema.json")))
         return self.spark.read.schema(schema).json(path)
