@@ -66,6 +66,18 @@ def plain_number_sql(text: str) -> str:
     return f"regexp_replace({t}, '^-0$', '0')"
 
 
+def decimal_sql(c: str, dtype: T.DecimalType) -> str:
+    """Canonical text of a decimal column.
+
+    Spark writes decimals in plain notation with exactly ``scale`` fraction digits and no
+    sign on zero, so trimming trailing zeros and then a bare point is enough when the
+    scale is positive, and the plain text is already canonical when it is zero.
+    """
+    if dtype.scale == 0:
+        return f"CAST({c} AS STRING)"
+    return f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM CAST({c} AS STRING)))"
+
+
 def finite_sql(x: str) -> str:
     return f"({x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('Infinity'))"
 
@@ -120,7 +132,9 @@ def utc_ntz_sql(ts: str) -> str:
 def string_sql(s: str) -> str:
     """Strings: trailing white space removed, numeric text normalised as a decimal."""
     trimmed = f"regexp_replace({s}, '{TRAILING_SPACE_PATTERN}', '')"
-    return bind_sql(trimmed, "t", f"CASE WHEN t RLIKE '{NUMERIC_TEXT_PATTERN}' THEN {plain_number_sql('t')} ELSE t END")
+    # The trimmed text appears three times; code generation evaluates the common
+    # sub-expression once per row.
+    return f"CASE WHEN {trimmed} RLIKE '{NUMERIC_TEXT_PATTERN}' THEN {plain_number_sql(trimmed)} ELSE {trimmed} END"
 
 
 def lower_hex_sql(b: str) -> str:
@@ -141,7 +155,7 @@ def canonical_sql(c: str, dtype: T.DataType) -> str:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
         return f"CAST({c} AS STRING)"
     if isinstance(dtype, T.DecimalType):
-        return plain_number_sql(f"CAST({c} AS STRING)")
+        return decimal_sql(c, dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return double_sql(f"CAST({c} AS DOUBLE)")
     if isinstance(dtype, T.StringType):

@@ -299,22 +299,15 @@ def write_reconcile_report(store: TableStore, run_id: str, checks: DataFrame, st
     return stored_checks
 
 
-def safe_checks(spark: SparkSession, root: str, target: DataFrame | None = None) -> DataFrame:
-    """All standard checks; a check that cannot run becomes a failed 'error' row instead."""
+def checks_one_by_one(spark: SparkSession, root: str, target: DataFrame | None = None) -> DataFrame:
+    """Each standard check on its own; a check that cannot run becomes a failed row."""
     from shipshape.plans.reconciliation import order_checks
 
-    try:
-        checks = order_checks(spark, root, R.STANDARD_CHECKS, target)
-        checks.take(1)
-        return checks
-    except Exception:
-        pass
     parts = []
     for check in R.STANDARD_CHECKS:
         try:
             part = order_checks(spark, root, {check}, target)
-            part.take(1)
-            parts.append(part)
+            parts.append(spark.createDataFrame(part.collect(), R.CHECK_SCHEMA))
         except Exception as err:
             parts.append(spark.createDataFrame(
                 [(ORDERS.source_table, "*", check, R.CATEGORY[check], None, str(err)[:500], "FAIL")], R.CHECK_SCHEMA))
@@ -324,11 +317,24 @@ def safe_checks(spark: SparkSession, root: str, target: DataFrame | None = None)
     return out
 
 
+def reconcile_into(store: TableStore, spark: SparkSession, root: str, state: DataFrame,
+                   target: DataFrame | None = None) -> DataFrame:
+    """Run all checks into a stored report; if the fused run fails, run them one by one
+    so a check that cannot run is recorded as failed instead of stopping the run."""
+    from shipshape.plans.reconciliation import order_checks
+
+    run_id = f"run-{uuid.uuid4().hex[:8]}"
+    try:
+        return write_reconcile_report(store, run_id, order_checks(spark, root, R.STANDARD_CHECKS, target), state)
+    except Exception:
+        retry_id = f"{run_id}-checked"
+        return write_reconcile_report(store, retry_id, checks_one_by_one(spark, root, target), state)
+
+
 def reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile src_orders against tgt_orders and store the run report; returns the check rows."""
     store = TableStore(spark, new_run_dir(spark, "reconcile"))
-    run_id = f"run-{uuid.uuid4().hex[:8]}"
-    return write_reconcile_report(store, run_id, safe_checks(spark, root), read_table(spark, root, STATE))
+    return reconcile_into(store, spark, root, read_table(spark, root, STATE))
 
 
 def load_and_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
@@ -338,8 +344,7 @@ def load_and_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     result = run_table_load(store, ORDERS, read_table(spark, root, ORDERS.source_table),
                             orders_mapping(spark, root), "upsert", run_id)
     store.write_report(run_id, "metrics", metrics_frame(spark, [result]))
-    target = store.read(ORDERS.target_table)
-    return write_reconcile_report(store, run_id, safe_checks(spark, root, target), store.read(STATE))
+    return reconcile_into(store, spark, root, store.read(STATE), store.read(ORDERS.target_table))
 
 
 def stream_incremental_load(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

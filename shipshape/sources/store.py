@@ -137,7 +137,7 @@ class TableStore:
     def write_report(self, run_id: str, part: str, df: DataFrame) -> str:
         """Store one part of a run report as self-describing JSON under the run's folder."""
         path = f"{self.reports_path()}/run_id={run_id}/{part}"
-        df.coalesce(1).write.mode("errorifexists").json(path)
+        df.repartition(1).write.mode("errorifexists").json(path)
         self.write_new_text(f"{path}/_schema.json", df.schema.json())
         return path
 
