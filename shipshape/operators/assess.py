@@ -389,7 +389,8 @@ def normalized_definition_sql(text: str, owner: str) -> str:
 def diff_definitions(sources: DataFrame, deployed: DataFrame) -> DataFrame:
     """create / alter / no_change per source object against its latest deployed definition."""
     latest = deployed.groupBy("database_name", "type", F.upper("name").alias("uname")).agg(
-        F.expr("max_by(definition, deployed_at)").alias("definition"))
+        F.expr("max_by(definition, named_struct('known', deployed_at IS NOT NULL, 'at', deployed_at))")
+        .alias("definition"))
     src = sources.selectExpr(*CODE_KEY, "source_text", "upper(name) AS `__un`")
     j = src.join(latest.withColumnsRenamed({"database_name": "d_db", "type": "d_type"}),
                  (src.database_name == F.col("d_db")) & (src.type == F.col("d_type")) & (src["__un"] == F.col("uname")),
