@@ -250,11 +250,11 @@ def sketch_input_sql(c: str, dtype: T.DataType) -> str:
     return f"CAST({c} AS STRING)"
 
 
-def approx_distinct(src: DataFrame, tgt: DataFrame, pairs: list[ColumnPair], lg_k: int = 12) -> DataFrame:
+def approx_distinct(src: DataFrame, tgt: DataFrame, pairs: list[ColumnPair], lg_k: int = 14) -> DataFrame:
     """HLL sketch distinct estimates per column on both sides, one aggregate each.
 
     For tables too large for exact distinct counts: no values are shuffled, only one
-    fixed-size sketch (2^lg_k buckets, about 1.6% relative standard error at 12)
+    fixed-size sketch (2^lg_k buckets, about 0.8% relative standard error at 14)
     per column and partition. Estimates ignore row order and repeats.
     """
     s = src.selectExpr(*[f"hll_sketch_agg({sketch_input_sql(quote(p.source), p.source_type)}, {lg_k}) AS s{i}"

@@ -65,3 +65,16 @@ def test_compare_rows_statuses(spark):
     got = {r["k"]: (r["status"], r["mismatched_columns"]) for r in compare_rows(src, tgt, pairs, "k", "ver").collect()}
     assert got == {1: ("match", []), 2: ("mismatch", ["v"]), 3: ("missing", []), 4: ("duplicate", []),
                    5: ("ambiguous", [])}
+
+
+def test_distinct_estimates_within_five_percent(spark, sf001):
+    src = read_table(spark, sf001, "src_orders")
+    tgt = read_table(spark, sf001, "tgt_orders")
+    common = [c for c in tgt.columns if c in src.columns]
+    pairs = [R.ColumnPair(c, c, "numeric", src.schema[c].dataType, tgt.schema[c].dataType) for c in common]
+    est = {r["column_name"]: r for r in R.approx_distinct(src, tgt, pairs).collect()}
+    exact = R.reconcile_checks(src, tgt, pairs, [], "t", ["distinct_count"]).collect()
+    for row in exact:
+        e = est[row["column_name"]]
+        for got, want in ((e["source_estimate"], int(row["source_value"])), (e["target_estimate"], int(row["target_value"]))):
+            assert abs(got - want) <= 0.05 * want
