@@ -29,7 +29,7 @@ def choose_rows(df: DataFrame, key: str, version: str | None, highest: bool = Tr
     return top.where("hi <=> lo").selectExpr(k, "hi.*").select(*df.columns)
 
 
-def _align(df: DataFrame, schema: T.StructType) -> DataFrame:
+def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in its order; missing ones are NULL of the right type."""
     have = set(df.columns)
     return df.selectExpr(*[quote(f.name) if f.name in have else f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}"
@@ -46,7 +46,7 @@ def load_append(target: DataFrame, accepted: DataFrame, key: str, version: str |
     """Target unchanged plus, for every key it lacks, the source row with the lowest version."""
     first = choose_rows(accepted, key, version, highest=False)
     new = first.join(distinct_keys(target, key), key, "left_anti")
-    return target.unionByName(_align(new, target.schema))
+    return target.unionByName(align(new, target.schema))
 
 
 def load_truncate_reload(target: DataFrame, accepted: DataFrame, key: str, version: str | None,
@@ -55,7 +55,7 @@ def load_truncate_reload(target: DataFrame, accepted: DataFrame, key: str, versi
     the source has no accepted row at all (``source_is_empty``, checked by the caller)."""
     if source_is_empty:
         return target
-    return _align(choose_rows(accepted, key, version, highest=True), target.schema)
+    return align(choose_rows(accepted, key, version, highest=True), target.schema)
 
 
 def upsert_chosen(target: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
@@ -71,7 +71,7 @@ def upsert_chosen(target: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
         f"CASE WHEN `__hit` THEN {quote('__n_' + f.name)} ELSE {quote(f.name)} END AS {quote(f.name)}"
         if f.name in updated_cols else quote(f.name) for f in target.schema.fields])
     inserted = chosen.join(distinct_keys(target, key), key, "left_anti")
-    return kept.unionByName(_align(inserted, target.schema))
+    return kept.unionByName(align(inserted, target.schema))
 
 
 def load_upsert(target: DataFrame, accepted: DataFrame, key: str, version: str | None) -> DataFrame:
@@ -93,7 +93,7 @@ def load_incremental(target: DataFrame, accepted: DataFrame, key: str, version:
 
 def load_watermark_window(target: DataFrame, window_accepted: DataFrame) -> DataFrame:
     """Plain insert of the window's accepted rows, repeats and versions as they come."""
-    return target.unionByName(_align(window_accepted, target.schema))
+    return target.unionByName(align(window_accepted, target.schema))
 
 
 def upsert_actions(chosen: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -132,14 +132,24 @@ def run_table_load(store: TableStore, spec: TableSpec, source: DataFrame, mappin
         raise ValueError(f"target table {spec.target_table} does not exist; evolve it first")
 
     version = spec.version
+    stats = conformed.selectExpr("count(1) AS rows_read", f"count_if(size({REASONS}) > 0) AS rows_failed",
+                                 f"max({quote(version)}) AS top" if version else "CAST(NULL AS BIGINT) AS top"
+                                 ).collect()[0]
+
+    def staged(df: DataFrame) -> DataFrame:
+        """Write the chosen rows once; the metrics and the new target both read the files."""
+        return spark.read.parquet(store.write_version(f"_staging/{run_id}/{spec.source_table}_chosen", df))
+
     if mode == "append":
-        chosen = L.choose_rows(good, spec.key, version, highest=False)
-        new_target = L.load_append(target, good, spec.key, version)
+        chosen = staged(L.choose_rows(good, spec.key, version, highest=False))
+        new_rows = chosen.join(L.distinct_keys(target, spec.key), spec.key, "left_anti")
+        new_target = target.unionByName(L.align(new_rows, target.schema))
     elif mode == "truncate":
-        chosen = L.choose_rows(good, spec.key, version, highest=True)
-        new_target = L.load_truncate_reload(target, good, spec.key, version, good.isEmpty())
+        chosen = staged(L.choose_rows(good, spec.key, version, highest=True))
+        no_accepted_rows = stats["rows_read"] == stats["rows_failed"]
+        new_target = target if no_accepted_rows else L.align(chosen, target.schema)
     elif mode in ("upsert", "incremental"):
-        chosen = L.choose_rows(good, spec.key, version, highest=True)
+        chosen = staged(L.choose_rows(good, spec.key, version, highest=True))
         new_target = L.upsert_chosen(target, chosen, spec.key)
     elif mode == "window":
         chosen = good
@@ -147,10 +157,16 @@ def run_table_load(store: TableStore, spec: TableSpec, source: DataFrame, mappin
     else:
         raise ValueError(f"unknown load mode {mode!r}")
 
-    metric_mode = {"incremental": "upsert", "window": "truncate"}.get(mode, mode)
-    m = L.load_metrics(spec.source_table, conformed, chosen, target, spec.key, metric_mode).collect()[0].asDict()
-    if mode == "window":
-        m["rows_skipped"] = 0
+    if mode in ("upsert", "incremental", "append"):
+        acts = L.upsert_actions(chosen, target, spec.key).selectExpr(
+            "count_if(NOT in_target) AS ins", "count_if(in_target) AS upd").collect()[0]
+        inserted, updated = acts["ins"], (acts["upd"] if mode != "append" else 0)
+    else:
+        inserted, updated = (stats["rows_read"] - stats["rows_failed"]) if mode == "window" else chosen.count(), 0
+    m = {"rows_read": stats["rows_read"], "rows_inserted": inserted, "rows_updated": updated,
+         "rows_failed": stats["rows_failed"],
+         "rows_skipped": stats["rows_read"] - stats["rows_failed"] - inserted - updated,
+         "retry": stats["rows_failed"] > 0}
     status = "PARTIAL" if m["rows_failed"] > 0 else "SUCCESS"
     changes = {"last_mode": {"truncate": "truncate"}.get(mode, mode), "last_run_status": status,
                "last_error": None, "last_rows_read": m["rows_read"], "last_rows_updated": m["rows_updated"],
@@ -158,7 +174,7 @@ def run_table_load(store: TableStore, spec: TableSpec, source: DataFrame, mappin
                "last_row_count": m["rows_inserted"] + m["rows_updated"],
                "last_message": f"{mode} run {run_id}"}
     if mode == "incremental" or (version is not None and mode in ("upsert", "truncate", "append")):
-        top = conformed.selectExpr(f"max({quote(version)}) AS v").collect()[0]["v"] if version else None
+        top = stats["top"]
         old_v = state.get("last_scn")
         changes["last_scn"] = old_v if top is None else (top if old_v is None else max(old_v, top))
     if mode == "window":
