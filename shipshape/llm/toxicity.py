@@ -2,7 +2,7 @@
 
 Labels exist for documents only, so sentences are scored by multiple-instance learning: a
 document is clean if all its sentences are, which makes its score the noisy-or of theirs. The
-weights of telling words are learned through that formula from the documents' labels; the
+weights of telling words and word stems are learned through that formula from the documents' labels; the
 sentence scores then show where the offence is.
 """
 
@@ -24,11 +24,17 @@ TOKEN = re.compile(r"[^\W\d_]+")
 RESULT = "doc_id long, score double, offending array<struct<start:int,end:int,score:double>>"
 
 
+def features(text: str) -> set[str]:
+    """The distinct words of a text, and their stems: first four and five letters, marked by a hyphen."""
+    words = set(TOKEN.findall(text.lower()))
+    return words | {w[:4] + "-" for w in words if len(w) > 4} | {w[:5] + "-" for w in words if len(w) > 5}
+
+
 def sentences(text: str) -> Iterator[tuple[int, int, set[str]]]:
-    """Start, end and distinct words of every sentence with a word."""
+    """Start, end and features of every sentence with a word."""
     for m in SENTENCE.finditer(text):
-        if words := set(TOKEN.findall(m[0].lower())):
-            yield m.start(), m.end(), words
+        if found := features(m[0]):
+            yield m.start(), m.end(), found
 
 
 class SentenceModel(NamedTuple):
@@ -57,7 +63,7 @@ def telling_words(examples: DataFrame, most: int, least_chi: float) -> list[str]
     """Words whose presence depends on the label most, by the chi-square test; ``most`` bounds the list."""
     def present(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words = [(w, label) for t, label in zip(frame["text"], frame["label"]) for w in set(TOKEN.findall((t or "").lower()))]
+            words = [(w, label) for t, label in zip(frame["text"], frame["label"]) for w in features(t or "")]
             yield pd.DataFrame(words, columns=["word", "label"])
 
     total = examples.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
