@@ -117,6 +117,19 @@ def links_within(groups: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np
     return fps[linked].view(np.int64), fps[root[linked]].view(np.int64)
 
 
+def gathered(frames: Iterator[pd.DataFrame], least: int = 4 * CHUNK) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at least ``least`` rows, but for the last; none is empty."""
+    held, n = [], 0
+    for frame in frames:
+        held.append(frame)
+        n += len(frame)
+        if n >= least:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+    if n:
+        yield pd.concat(held, ignore_index=True)
+
+
 def compare_cells(frames: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
     """Links of every cell in a partition sorted by (table, key, low, high), some cells at a time."""
     names, rest = ["table", "key", "low", "high"], None
@@ -131,10 +144,8 @@ def compare_cells(frames: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.
         ends = [np.concatenate(x) if x else np.array([], np.int64) for x in (list(zip(*found)) or [[], []])]
         return pd.DataFrame({"a": ends[0], "b": ends[1]})
 
-    for rows in frames:
+    for rows in gathered(frames):
         rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-        if not len(rows):
-            continue
         open_cell = (rows[names] == rows[names].iloc[-1]).all(axis=1).to_numpy()
         rest = rows[open_cell]
         if not open_cell.all():

@@ -14,8 +14,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_BROADCAST = 2_000_000
 
 
+# Texts that Spark hands to Python at once. Its default of 10,000 rows suits numbers; that many
+# documents can outgrow an executor.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
+
+
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``, read through Spark so that any store works."""
+    """Table ``name`` of ``folder``, read through Spark so that any store works.
+
+    A session that still has Spark's default for the rows of an Arrow batch gets BATCH_ROWS.
+    """
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
