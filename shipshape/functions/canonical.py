@@ -71,11 +71,13 @@ def decimal_sql(c: str, dtype: T.DecimalType) -> str:
 
     Spark writes decimals in plain notation with exactly ``scale`` fraction digits and no
     sign on zero, so trimming trailing zeros and then a bare point is enough when the
-    scale is positive, and the plain text is already canonical when it is zero.
+    scale is positive, and the plain text is already canonical when it is zero. Outside ANSI
+    mode Spark writes small values with an exponent; those are formatted again.
     """
     if dtype.scale == 0:
         return f"CAST({c} AS STRING)"
-    return f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM CAST({c} AS STRING)))"
+    plain = f"IF(contains(CAST({c} AS STRING), 'E'), replace(format_number({c}, {dtype.scale}), ',', ''), CAST({c} AS STRING))"
+    return f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM {plain}))"
 
 
 def finite_sql(x: str) -> str:

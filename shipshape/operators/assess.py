@@ -97,7 +97,8 @@ def map_types_sql() -> tuple[str, str]:
         f"WHEN {b} IN ('BIGINT', 'SMALLINT', 'TINYINT', 'BIT') THEN {b} "
         f"WHEN {b} = 'MONEY' THEN 'DECIMAL(19,4)' WHEN {b} = 'SMALLMONEY' THEN 'DECIMAL(10,4)' "
         f"WHEN {b} = 'FLOAT' THEN 'FLOAT' WHEN {b} = 'BINARY_FLOAT' THEN 'REAL' WHEN {b} = 'BINARY_DOUBLE' THEN 'FLOAT' "
-        f"WHEN {b} IN ('VARCHAR2', 'NVARCHAR2', 'NVARCHAR') THEN concat('NVARCHAR(', {n}, ')') "
+        f"WHEN {b} IN ('VARCHAR2', 'NVARCHAR2', 'NVARCHAR') THEN "
+        f"concat('NVARCHAR(', CASE WHEN data_length > 4000 THEN 'MAX' ELSE {n} END, ')') "
         f"WHEN {b} = 'VARCHAR' THEN concat('VARCHAR(', {n}, ')') "
         f"WHEN {b} IN ('CHAR', 'NCHAR') THEN concat('NCHAR(', {n}, ')') "
         f"WHEN {b} IN ('CLOB', 'NCLOB', 'TEXT', 'NTEXT', 'LONG') THEN 'NVARCHAR(MAX)' "
@@ -196,10 +197,12 @@ def audit_mappings(mappings: DataFrame) -> DataFrame:
     sb = f"trim(regexp_replace({st}, '[(][^)]*[)]', ''))"
     tb = f"trim(regexp_replace({tt}, '[(][^)]*[)]', ''))"
     sa, ta = f"regexp_extract({st}, '[(]([^)]*)[)]', 1)", f"regexp_extract({tt}, '[(]([^)]*)[)]', 1)"
-    sp, ss = f"int(trim(split_part({sa}, ',', 1)))", f"coalesce(int(nullif(trim(split_part({sa}, ',', 2)), '')), 0)"
-    tp, ts = f"int(trim(split_part({ta}, ',', 1)))", f"coalesce(int(nullif(trim(split_part({ta}, ',', 2)), '')), 0)"
-    s_len = f"CASE WHEN {sa} = 'MAX' THEN 2147483647 ELSE int(trim(split_part({sa}, ' ', 1))) END"
-    t_len = f"CASE WHEN {ta} = 'MAX' THEN 2147483647 ELSE int({ta}) END"
+    sp, ss = f"try_cast(trim(split_part({sa}, ',', 1)) AS INT)", f"coalesce(try_cast(trim(split_part({sa}, ',', 2)) AS INT), 0)"
+    tp, ts = f"try_cast(trim(split_part({ta}, ',', 1)) AS INT)", f"coalesce(try_cast(trim(split_part({ta}, ',', 2)) AS INT), 0)"
+    s_len = f"CASE WHEN {sa} = 'MAX' THEN 2147483647 ELSE try_cast(trim(split_part({sa}, ' ', 1)) AS INT) END"
+    t_len = f"CASE WHEN {ta} = 'MAX' THEN 2147483647 ELSE try_cast({ta} AS INT) END"
+    string_s = f"{sb} IN ('VARCHAR2', 'NVARCHAR2', 'VARCHAR', 'NVARCHAR', 'CHAR', 'NCHAR')"
+    integer_digits = f"CASE {tb} WHEN 'TINYINT' THEN 2 WHEN 'SMALLINT' THEN 4 WHEN 'BIGINT' THEN 18 ELSE 9 END"
     integer_t = f"{tb} IN ('INT', 'INTEGER', 'BIGINT', 'SMALLINT', 'TINYINT')"
     decimal_t = f"{tb} IN ('DECIMAL', 'NUMERIC')"
     numeric_s = f"{sb} IN ('NUMBER', 'DECIMAL', 'NUMERIC')"
@@ -213,9 +216,10 @@ def audit_mappings(mappings: DataFrame) -> DataFrame:
     rejects = [
         f"CASE WHEN {sb} = 'NUMBER' AND {sa} = '' THEN 'unbounded_number' END",
         f"CASE WHEN {numeric_s} AND {decimal_t} AND {sa} != '' AND {ta} != '' AND "
-        f"({tp} < {sp} OR {tp} - {ts} < {sp} - {ss}) THEN 'precision_loss' END",
+        f"({tp} < {sp} OR {tp} - {ts} < {sp} - {ss}) THEN 'precision_loss' "
+        f"WHEN {numeric_s} AND {integer_t} AND {sa} != '' AND {sp} - {ss} > {integer_digits} THEN 'precision_loss' END",
         f"CASE WHEN {numeric_s} AND {integer_t} AND {ss} > 0 THEN 'scale_to_integer' END",
-        f"CASE WHEN {string_t} AND {ta} != '' AND (({lob_s}) OR ({sa} != '' AND {s_len} > {t_len})) "
+        f"CASE WHEN {string_t} AND {ta} NOT IN ('', 'MAX') AND ({lob_s} OR ({string_s} AND {s_len} > {t_len})) "
         f"THEN 'string_truncation' END",
         f"CASE WHEN {sb} LIKE 'INTERVAL%' AND risk = 'High' THEN 'interval' END",
     ]
@@ -227,7 +231,7 @@ def audit_mappings(mappings: DataFrame) -> DataFrame:
         f"CASE WHEN {sb} = 'DATE' THEN 'date_with_time' END",
         f"CASE WHEN {sb} = 'RAW' THEN 'raw_bytes' END",
         f"CASE WHEN NOT ({sb} IN {_in(known)} OR {sb} LIKE 'INTERVAL%' OR {sb} LIKE 'TIMESTAMP%') "
-        f"THEN 'unlisted_pair' END",
+        f"OR {string_s} AND ({integer_t} OR {decimal_t}) THEN 'unlisted_pair' END",
     ]
     audited = mappings.where("target_type IS NOT NULL AND trim(target_type) != ''").selectExpr(
         "mapping_id", "source_database", "source_table", "source_column", "source_type", "target_table",
@@ -404,7 +408,7 @@ def diff_definitions(sources: DataFrame, deployed: DataFrame) -> DataFrame:
 
 
 # -- load order -------------------------------------------------------------------
-def table_load_order(obj_catalog: DataFrame, constraints: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def table_load_order(obj_catalog: DataFrame, constraints: DataFrame) -> DataFrame:
     """Load level per source base table from the enabled foreign keys: 0 without parents,
     else 1 + the largest parent level; NULL on a cycle or below one.
 
@@ -427,10 +431,7 @@ def table_load_order(obj_catalog: DataFrame, constraints: DataFrame, max_rounds:
     except Exception:
         can_checkpoint = False
     settled = level.count()
-    rounds = 0
-    limit = max_rounds if max_rounds is not None else 10_000
-    while rounds < limit:
-        rounds += 1
+    while True:
         known = level.withColumnsRenamed({"table_name": "parent", "load_level": "parent_level"})
         step = (edges.join(known, ["database_name", "parent"], "inner").groupBy("database_name", "child")
                 .agg(F.count(F.lit(1)).alias("n_known"), F.max("parent_level").alias("top")))

@@ -233,8 +233,12 @@ def sketch_input_sql(c: str, dtype: T.DataType) -> str:
     Numbers compare by value (all NaN one value), timestamps by instant, strings and
     binary exactly.
     """
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(dtype, T.StringType):
+        return f"concat('=', {c})"  # the sketch ignores empty values
+    if isinstance(dtype, T.BinaryType):
+        return f"concat(X'3D', {c})"
     if isinstance(dtype, (T.ByteType, T.ShortType)):
         return f"CAST({c} AS INT)"
     if isinstance(dtype, T.TimestampType):

@@ -173,15 +173,14 @@ def run_table_load(store: TableStore, spec: TableSpec, source: DataFrame, mappin
                "last_duplicates_skipped": m["rows_skipped"], "last_failed_rows": m["rows_failed"],
                "last_row_count": m["rows_inserted"] + m["rows_updated"],
                "last_message": f"{mode} run {run_id}"}
-    if mode == "incremental" or (version is not None and mode in ("upsert", "truncate", "append")):
+    # An append skips newer versions of known keys, so a later increment must still read them.
+    if version is not None and mode in ("incremental", "upsert", "truncate"):
         top = stats["top"]
         old_v = state.get("last_scn")
         changes["last_scn"] = old_v if top is None else (top if old_v is None else max(old_v, top))
     if mode == "window":
         changes["last_success_ts"] = window_hi
         m["window_hi"] = window_hi
-    else:
-        changes["last_success_ts"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     store.publish({spec.target_table: new_target, STATE: updated_state(store, spec.source_table, changes)},
                   {"run_id": run_id, "mode": mode, "table": spec.source_table})
     return LoadResult(spec.source_table, status, m)
@@ -192,12 +191,9 @@ def record_failure(store: TableStore, spec: TableSpec, mode: str, run_id: str, e
     old = _state_row(store, spec.source_table)
     changes = {"last_mode": mode, "last_run_status": "FAILED", "last_error": str(error)[:1000],
                "last_message": f"{mode} run {run_id}",
-               "last_failed_rows": old.get("last_failed_rows")}
-    try:
-        store.publish({STATE: updated_state(store, spec.source_table, changes)},
-                      {"run_id": run_id, "mode": mode, "table": spec.source_table, "failed": True})
-    except Exception:
-        pass
+               "last_failed_rows": (old.get("last_failed_rows") or 0) + 1}
+    store.publish({STATE: updated_state(store, spec.source_table, changes)},
+                  {"run_id": run_id, "mode": mode, "table": spec.source_table, "failed": True})
     zeros = {"rows_read": 0, "rows_inserted": 0, "rows_updated": 0, "rows_skipped": 0, "rows_failed": 0,
              "retry": False}
     return LoadResult(spec.source_table, "FAILED", zeros, str(error))

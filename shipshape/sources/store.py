@@ -126,10 +126,17 @@ class TableStore:
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Append refused rows, partitioned by table and run, so each run's rejects stay apart."""
+        schema = f"{self.rejects_path()}/_schema.json"
+        if not self.exists(schema):
+            self.write_new_text(schema, rejects.schema.json())
         rejects.write.mode("append").partitionBy("table_name", "run_id").parquet(self.rejects_path())
 
     def read_rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path())
+        """All stored rejects; none, with the right columns, if every row so far was accepted."""
+        from pyspark.sql.types import StructType
+
+        schema = StructType.fromJson(json.loads(self.read_text(f"{self.rejects_path()}/_schema.json")))
+        return self.spark.read.schema(schema).parquet(self.rejects_path())
 
     def reports_path(self) -> str:
         return f"{self.root}/reports"
@@ -142,11 +149,12 @@ class TableStore:
         return path
 
     def report_runs(self) -> list[str]:
+        """Runs with a report, the latest last."""
         d = self.reports_path()
         if not self.exists(d):
             return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(d))]
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith("run_id="))
+        found = sorted((s.getModificationTime(), s.getPath().getName()) for s in self._fs.listStatus(self._Path(d)))
+        return [name.split("=", 1)[1] for _, name in found if name.startswith("run_id=")]
 
     def read_report(self, run_id: str, part: str) -> DataFrame:
         """Read a stored report part back by its stored schema, without recomputing anything."""

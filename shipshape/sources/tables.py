@@ -46,29 +46,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of folder ``root``; sources use their declared schema.
 
-    With ``spread``, a table whose files give fewer scan tasks than the session's
-    default parallelism (a few large row groups) is dealt round-robin over that many
-    partitions, so per-row work such as hashing uses every core. Tables of many files,
-    as at scale, are read as they are.
+    How many tasks a scan gets is left to the session (``spark.sql.files.maxPartitionBytes``).
     """
     path = table_path(root, name)
     schema = DECLARED_SCHEMAS.get(name)
-    df = spark.read.parquet(path) if schema is None else read_declared(spark, path, schema)
-    return spread_small(df) if spread else df
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the scan has fewer partitions than the default parallelism."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            return df.repartition(parallelism)
-    except Exception:
-        pass
-    return df
+    return spark.read.parquet(path) if schema is None else read_declared(spark, path, schema)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
