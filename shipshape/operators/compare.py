@@ -18,6 +18,18 @@ from shipshape.functions.hashing import key_sample_hash_sql
 
 ORDER_FIELD = "__order"
 
+# A key is one column name or several.
+Key = str | list[str] | tuple[str, ...]
+
+
+def key_columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def key_known_sql(key: Key) -> str:
+    """Condition that no column of the key is NULL; such rows match nothing."""
+    return " AND ".join(f"{quote(c)} IS NOT NULL" for c in key_columns(key))
+
 
 def descending_sql(c: str, dtype: T.DataType) -> str:
     """A value whose ascending order is the descending order of ``c``."""
@@ -30,43 +42,45 @@ def descending_sql(c: str, dtype: T.DataType) -> str:
     return f"-({c})"
 
 
-def top_and_bottom_rows(df: DataFrame, key: str, version: str | None, highest: bool = True,
+def top_and_bottom_rows(df: DataFrame, key: Key, version: str | None, highest: bool = True,
                         columns: list[str] | None = None) -> DataFrame:
     """Per key, the greatest and the least whole row among those at the extreme version.
 
-    Output columns: the key, then ``hi`` and ``lo`` structs of the listed columns (all
+    Output columns: those of the key, then ``hi`` and ``lo`` structs of the listed columns (all
     but the key by default). ``hi`` equals ``lo`` exactly when one distinct row holds
     the extreme version (highest, or lowest with ``highest=False``); otherwise different
     rows tie on it. With ``version`` None all rows of a key compete.
     """
-    columns = columns if columns is not None else [c for c in df.columns if c != key]
+    keys = key_columns(key)
+    columns = columns if columns is not None else [c for c in df.columns if c not in keys]
     fields = ", ".join(f"{sql_string(c)}, {quote(c)}" for c in columns)
     if version is None:
         hi, lo = f"max(named_struct({fields}))", f"min(named_struct({fields}))"
-        return df.groupBy(quote(key)).agg(F.expr(hi).alias("hi"), F.expr(lo).alias("lo"))
+        return df.groupBy(*map(quote, keys)).agg(F.expr(hi).alias("hi"), F.expr(lo).alias("lo"))
     vtype = {f.name: f.dataType for f in df.schema.fields}[version]
     v = quote(version)
     up, down = (v, descending_sql(v, vtype)) if highest else (descending_sql(v, vtype), v)
     hi = f"max(named_struct('{ORDER_FIELD}', {up}, {fields}))"
     lo = f"min(named_struct('{ORDER_FIELD}', {down}, {fields}))"
-    agg = df.groupBy(quote(key)).agg(F.expr(hi).alias("hi"), F.expr(lo).alias("lo"))
-    return agg.select(key, F.col("hi").dropFields(ORDER_FIELD).alias("hi"),
+    agg = df.groupBy(*map(quote, keys)).agg(F.expr(hi).alias("hi"), F.expr(lo).alias("lo"))
+    return agg.select(*map(quote, keys), F.col("hi").dropFields(ORDER_FIELD).alias("hi"),
                       F.col("lo").dropFields(ORDER_FIELD).alias("lo"))
 
 
-def sample_keys(df: DataFrame, key: str, sample_size: int) -> DataFrame:
+def sample_keys(df: DataFrame, key: Key, sample_size: int) -> DataFrame:
     """The ``sample_size`` distinct non-NULL keys with the smallest key hash, ties by key.
 
     A top-k: every partition keeps at most ``sample_size`` keys, so the result's size
     is bounded by the parameter, never by the table.
     """
-    k = quote(key)
-    keys = df.selectExpr(k).where(f"{k} IS NOT NULL").distinct()
-    return (keys.selectExpr(k, f"{key_sample_hash_sql(k)} AS __h").orderBy("__h", key)
-            .limit(sample_size).select(key))
+    names = [quote(c) for c in key_columns(key)]
+    keys = df.selectExpr(*names).where(key_known_sql(key)).distinct()
+    text = names[0] if len(names) == 1 else f"to_json(struct({', '.join(names)}))"
+    return (keys.selectExpr(*names, f"{key_sample_hash_sql(text)} AS __h").orderBy("__h", *names)
+            .limit(sample_size).select(*names))
 
 
-def compare_rows(src: DataFrame, tgt: DataFrame, pairs, key: str, version: str,
+def compare_rows(src: DataFrame, tgt: DataFrame, pairs, key: Key, version: str,
                  sample_size: int | None = None) -> DataFrame:
     """One row per distinct non-NULL source key: status and mismatched source columns.
 
@@ -74,18 +88,19 @@ def compare_rows(src: DataFrame, tgt: DataFrame, pairs, key: str, version: str,
     'missing' without a target row, 'duplicate' with more than one distinct target
     row, else 'match' or 'mismatch' by the canonical text of every mapped pair.
     """
-    k = quote(key)
-    src = src.where(f"{k} IS NOT NULL")
+    keys = key_columns(key)
+    names = [quote(c) for c in keys]
+    src = src.where(key_known_sql(key))
     if sample_size is not None:
-        chosen = F.broadcast(sample_keys(src, key, sample_size))
-        src = src.join(chosen, key, "left_semi")
-        tgt = tgt.join(chosen, key, "left_semi")
+        chosen = sample_keys(src, key, sample_size)
+        src = src.join(chosen, keys, "left_semi")
+        tgt = tgt.join(chosen, keys, "left_semi")
     s = top_and_bottom_rows(src, key, version, highest=True)
     t = top_and_bottom_rows(tgt, key, None).withColumnsRenamed({"hi": "thi", "lo": "tlo"})
-    joined = s.join(t, key, "left")
+    joined = s.join(t, keys, "left")
     checks = []
     for p in pairs:
-        if p.source == key or p.target == key:
+        if p.source in keys or p.target in keys:
             continue
         s_text = canonical_sql(f"hi.{quote(p.source)}", p.source_type)
         t_text = canonical_sql(f"thi.{quote(p.target)}", p.target_type)
@@ -93,7 +108,7 @@ def compare_rows(src: DataFrame, tgt: DataFrame, pairs, key: str, version: str,
     mismatched = f"array_compact(array({', '.join(checks)}))" if checks else "CAST(array() AS ARRAY<STRING>)"
     status = ("CASE WHEN NOT (hi <=> lo) THEN 'ambiguous' WHEN thi IS NULL THEN 'missing' "
               "WHEN NOT (thi <=> tlo) THEN 'duplicate' WHEN size(mm) = 0 THEN 'match' ELSE 'mismatch' END")
-    return (joined.selectExpr(k, "hi", "lo", "thi", "tlo", f"{mismatched} AS mm")
-            .selectExpr(k, f"{status} AS status",
+    return (joined.selectExpr(*names, "hi", "lo", "thi", "tlo", f"{mismatched} AS mm")
+            .selectExpr(*names, f"{status} AS status",
                         f"CASE WHEN {status} = 'mismatch' THEN mm ELSE CAST(array() AS ARRAY<STRING>) END "
                         "AS mismatched_columns"))

@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipshape.functions.canonical import quote
-from shipshape.operators.compare import top_and_bottom_rows
+from shipshape.operators.compare import Key, key_columns, key_known_sql, top_and_bottom_rows
 
 
-def choose_rows(df: DataFrame, key: str, version: str | None, highest: bool = True) -> DataFrame:
+def choose_rows(df: DataFrame, key: Key, version: str | None, highest: bool = True) -> DataFrame:
     """One row per non-NULL key: the row with the highest (or lowest) version.
 
     Exact repeats count as one row; a key whose extreme version is held by different
     rows is left out. With ``version`` None, a key is kept only if all its rows are equal.
     """
-    k = quote(key)
-    top = top_and_bottom_rows(df.where(f"{k} IS NOT NULL"), key, version, highest)
-    return top.where("hi <=> lo").selectExpr(k, "hi.*").select(*df.columns)
+    top = top_and_bottom_rows(df.where(key_known_sql(key)), key, version, highest)
+    return top.where("hi <=> lo").selectExpr(*map(quote, key_columns(key)), "hi.*").select(*map(quote, df.columns))
 
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -36,20 +35,19 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
                            for f in schema.fields])
 
 
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+def distinct_keys(df: DataFrame, key: Key) -> DataFrame:
     """Distinct non-NULL keys; partial aggregation removes repeats before the shuffle."""
-    k = quote(key)
-    return df.selectExpr(k).where(f"{k} IS NOT NULL").distinct()
+    return df.selectExpr(*map(quote, key_columns(key))).where(key_known_sql(key)).distinct()
 
 
-def load_append(target: DataFrame, accepted: DataFrame, key: str, version: str | None) -> DataFrame:
+def load_append(target: DataFrame, accepted: DataFrame, key: Key, version: str | None) -> DataFrame:
     """Target unchanged plus, for every key it lacks, the source row with the lowest version."""
     first = choose_rows(accepted, key, version, highest=False)
-    new = first.join(distinct_keys(target, key), key, "left_anti")
+    new = first.join(distinct_keys(target, key), key_columns(key), "left_anti")
     return target.unionByName(align(new, target.schema))
 
 
-def load_truncate_reload(target: DataFrame, accepted: DataFrame, key: str, version: str | None,
+def load_truncate_reload(target: DataFrame, accepted: DataFrame, key: Key, version: str | None,
                          source_is_empty: bool) -> DataFrame:
     """The latest source row per key replaces the target; the old target stays only when
     the source has no accepted row at all (``source_is_empty``, checked by the caller)."""
@@ -58,53 +56,39 @@ def load_truncate_reload(target: DataFrame, accepted: DataFrame, key: str, versi
     return align(choose_rows(accepted, key, version, highest=True), target.schema)
 
 
-def upsert_chosen(target: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+def upsert_chosen(target: DataFrame, chosen: DataFrame, key: Key) -> DataFrame:
     """Matched target rows take every chosen column (a NULL overwrites); target-only
     columns keep their values; unmatched target rows, NULL keys included, stay; keys
     absent from the target are inserted once. Never deletes."""
-    k = quote(key)
-    updated_cols = [c for c in chosen.columns if c != key]
-    incoming = chosen.selectExpr(f"{k} AS `__k`", "true AS `__hit`",
+    keys = key_columns(key)
+    updated_cols = [c for c in chosen.columns if c not in keys]
+    incoming = chosen.selectExpr(*[f"{quote(c)} AS {quote('__k_' + c)}" for c in keys], "true AS `__hit`",
                                  *[f"{quote(c)} AS {quote('__n_' + c)}" for c in updated_cols])
-    joined = target.join(incoming, F.col(key) == F.col("__k"), "left")
+    same_key = F.expr(" AND ".join(f"{quote(c)} = {quote('__k_' + c)}" for c in keys))
+    # Rows without a key match nothing; in the join they would all meet in one task.
+    joined = target.where(key_known_sql(key)).join(incoming, same_key, "left")
     kept = joined.selectExpr(*[
         f"CASE WHEN `__hit` THEN {quote('__n_' + f.name)} ELSE {quote(f.name)} END AS {quote(f.name)}"
         if f.name in updated_cols else quote(f.name) for f in target.schema.fields])
-    inserted = chosen.join(distinct_keys(target, key), key, "left_anti")
-    return kept.unionByName(align(inserted, target.schema))
+    inserted = chosen.join(distinct_keys(target, key), keys, "left_anti")
+    return kept.unionByName(target.where(f"NOT ({key_known_sql(key)})")).unionByName(align(inserted, target.schema))
 
 
-def load_upsert(target: DataFrame, accepted: DataFrame, key: str, version: str | None) -> DataFrame:
+def load_upsert(target: DataFrame, accepted: DataFrame, key: Key, version: str | None) -> DataFrame:
     """Upsert the latest accepted source row of every key into the target."""
     return upsert_chosen(target, choose_rows(accepted, key, version, highest=True), key)
 
 
-def since_version(df: DataFrame, version: str, last) -> DataFrame:
-    """Rows whose version is strictly above ``last``; all rows when ``last`` is None."""
-    if last is None:
-        return df
-    return df.where(F.col(version) > F.lit(last))
-
-
-def load_incremental(target: DataFrame, accepted: DataFrame, key: str, version: str, last) -> DataFrame:
-    """Upsert only the accepted rows changed since version ``last``; deletes are not captured."""
-    return load_upsert(target, since_version(accepted, version, last), key, version)
-
-
-def load_watermark_window(target: DataFrame, window_accepted: DataFrame) -> DataFrame:
-    """Plain insert of the window's accepted rows, repeats and versions as they come."""
-    return target.unionByName(align(window_accepted, target.schema))
-
-
-def upsert_actions(chosen: DataFrame, target: DataFrame, key: str) -> DataFrame:
+def upsert_actions(chosen: DataFrame, target: DataFrame, key: Key) -> DataFrame:
     """Per chosen key: whether the upsert updates (key in target) or inserts it."""
-    hits = distinct_keys(target, key).selectExpr(f"{quote(key)} AS `__k`", "true AS `__in_target`")
-    return chosen.select(key).join(hits, F.col(key) == F.col("__k"), "left").selectExpr(
-        quote(key), "coalesce(`__in_target`, false) AS in_target")
+    keys = key_columns(key)
+    hits = distinct_keys(target, key).withColumn("__in_target", F.lit(True))
+    return chosen.select(*map(quote, keys)).join(hits, keys, "left").selectExpr(
+        *map(quote, keys), "coalesce(`__in_target`, false) AS in_target")
 
 
 def load_metrics(table_name: str, conformed: DataFrame, chosen: DataFrame, target: DataFrame,
-                 key: str, mode: str = "upsert") -> DataFrame:
+                 key: Key, mode: str = "upsert") -> DataFrame:
     """Rows read, inserted, updated, skipped and failed for one table's load, as one row.
 
     read = every conformed row; failed = rows with reasons; inserted / updated = chosen
@@ -144,20 +128,14 @@ def advance_watermark(state: DataFrame, table_name: str, delta: DataFrame, versi
     ``delta`` is the run's conformed rows (with ``reasons``). The table's version becomes
     the highest version in the delta, rejected rows included, and never moves backwards;
     an empty delta keeps the old one. Status is PARTIAL if any delta row failed, else
-    SUCCESS. Other tables' rows are unchanged.
+    SUCCESS. Other tables' rows and other columns are unchanged.
     """
     run = delta.selectExpr("count(1) AS `__read`", "count_if(size(reasons) > 0) AS `__failed`",
                            f"max({quote(version)}) AS `__max_v`")
-    this = f"source_table = '{table_name}'"
-    return state.crossJoin(run).selectExpr(
-        "source_table",
-        f"CASE WHEN {this} THEN CASE WHEN `__max_v` IS NULL THEN last_scn "
-        f"ELSE greatest(coalesce(last_scn, `__max_v`), `__max_v`) END ELSE last_scn END AS last_scn",
-        f"CASE WHEN {this} THEN CASE WHEN `__failed` > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END "
-        f"ELSE last_run_status END AS last_run_status",
-        f"CASE WHEN {this} THEN '{mode}' ELSE last_mode END AS last_mode",
-        f"CASE WHEN {this} THEN `__read` ELSE last_rows_read END AS last_rows_read",
-        f"CASE WHEN {this} THEN `__failed` ELSE last_failed_rows END AS last_failed_rows")
+    new = {"last_scn": "greatest(last_scn, `__max_v`)", "last_run_status": "IF(`__failed` > 0, 'PARTIAL', 'SUCCESS')",
+           "last_mode": f"'{mode}'", "last_rows_read": "`__read`", "last_failed_rows": "`__failed`"}
+    return state.crossJoin(run).selectExpr(*[
+        f"IF(source_table = '{table_name}', {new[c]}, {quote(c)}) AS {quote(c)}" if c in new else quote(c) for c in state.columns])
 
 
 def bootstrap_watermark(source: DataFrame, target: DataFrame, table_name: str, version: str) -> DataFrame:

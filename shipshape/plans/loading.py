@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipshape.functions.canonical import canonicalize_columns, quote
 from shipshape.operators import conform as C
@@ -22,7 +23,7 @@ from shipshape.operators import report as RP
 from shipshape.operators.mapping import apply_mapping as apply_mapping_op
 from shipshape.operators.mapping import scan_columns, table_mapping, usable_mappings
 from shipshape.plans.jobs import (STATE, LoadResult, TableSpec, metrics_frame, record_failure, reject_sample,
-                                  run_table_load, store_rejects)
+                                  run_table_load, written_rejects)
 from shipshape.session import new_run_dir
 from shipshape.sources import scans
 from shipshape.sources.store import TableStore
@@ -68,19 +69,16 @@ def scan_since_version(spark: SparkSession, root: str) -> DataFrame:
     return scans.scan_since_version(src, ORDERS.version, stored(spark, root, "last_scn"))
 
 
-def window_rows(spark: SparkSession, root: str) -> DataFrame:
-    """src_orders rows with last < last_modified <= max(last_modified), lazily: the upper bound
-    is a one-row aggregate broadcast into the filter, so nothing is collected."""
-    src = read_table(spark, root, ORDERS.source_table)
-    last = stored(spark, root, "last_success_ts") or scans.DEFAULT_WATERMARK
-    ts = quote(ORDERS.change_time)
-    hi = F.broadcast(src.selectExpr(f"max({ts}) AS `__hi`"))
-    return (src.where(F.col(ORDERS.change_time) > F.lit(last)).crossJoin(hi)
-            .where(f"{ts} <= `__hi`").drop("__hi"))
-
-
 def scan_watermark_window(spark: SparkSession, root: str) -> DataFrame:
-    return window_rows(spark, root)
+    """src_orders rows with last < last_modified <= the latest change time seen now.
+
+    The bounds and the number of rows are stored as a run report before the rows are read.
+    """
+    src = read_table(spark, root, ORDERS.source_table)
+    last, hi, rows = scans.watermark_bounds(src, ORDERS.change_time, stored(spark, root, "last_success_ts"))
+    TableStore(spark, new_run_dir(spark, "window-scan")).write_report("run-0001", "window", spark.createDataFrame(
+        [(ORDERS.source_table, last, hi, rows)], "table_name string, last timestamp_ntz, hi timestamp_ntz, rows long"))
+    return scans.scan_watermark_window(src, ORDERS.change_time, last, hi)
 
 
 # -- conform ----------------------------------------------------------------------
@@ -129,13 +127,18 @@ def load_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_watermark_window(spark: SparkSession, root: str) -> DataFrame:
-    good = accepted_orders(spark, root, window_rows(spark, root))
-    return L.load_watermark_window(read_table(spark, root, ORDERS.target_table), good)
+    """Insert the window's accepted rows as they are and store its upper bound as the new watermark."""
+    return _load_job(spark, root, "window")
 
 
 def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """The load state after one incremental run, stored together with the run's rejects."""
+    store, run_id = open_store(spark, root, "advance-watermark"), "run-0001"
     delta = conformed_orders(spark, root, scan_since_version(spark, root))
-    return L.advance_watermark(read_table(spark, root, STATE), ORDERS.source_table, delta, ORDERS.version)
+    rejects = written_rejects(store, delta, ORDERS.source_table, run_id)
+    state = L.advance_watermark(store.read(STATE), ORDERS.source_table, delta, ORDERS.version)
+    store.commit({**rejects, STATE: store.replaced(STATE, state)}, {"run_id": run_id})
+    return store.read(STATE).select("source_table", "last_scn", "last_run_status", "last_mode", "last_rows_read", "last_failed_rows")
 
 
 def bootstrap_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +170,28 @@ def evolve_plan(spark: SparkSession, root: str, database: str = ORDERS_DATABASE)
 
 
 def evolve_target(spark: SparkSession, root: str) -> DataFrame:
-    return evolve_plan(spark, root)[0]
+    """Create missing target tables and add newly mapped columns; returns what became of each column."""
+    store = TableStore(spark, new_run_dir(spark, "evolve"))
+    plan, schemas = evolve_plan(spark, root)
+    if schemas:
+        store.register({name: table_path(root, name) for name in schemas})
+    apply_evolution(store, plan)
+    return plan
+
+
+def apply_evolution(store: TableStore, plan: DataFrame) -> None:
+    """Publish the tables and columns that a plan of ``evolve_target`` adds; existing rows and files stay.
+
+    The plan is as long as the target tables have columns.
+    """
+    new: dict[str, list[T.StructField]] = {}
+    created = set()
+    for row in plan.where("action <> 'existing'").orderBy("target_table", "column_name").collect():
+        new.setdefault(row["target_table"], []).append(T.StructField(row["column_name"], T.DataType.fromDDL(row["data_type"])))
+        created |= {row["target_table"]} if row["action"] == "created" else set()
+    if new:
+        store.commit({name: store.replaced(name, store.spark.createDataFrame([], T.StructType(fields))) if name in created
+                      else store.with_columns_added(name, fields) for name, fields in new.items()}, {"action": "evolve"})
 
 
 def delta_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -194,11 +218,10 @@ def open_store(spark: SparkSession, root: str, purpose: str) -> TableStore:
 def write_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the accepted conformed rows to a new target location and read them back."""
     store = TableStore(spark, new_run_dir(spark, "write-table"))
-    good = accepted_orders(spark, root)
-    store.publish({ORDERS.target_table: good}, {"action": "write_table"})
+    counted = Observation("written")
+    store.publish({ORDERS.target_table: accepted_orders(spark, root).observe(counted, F.count("*").alias("n"))}, {"action": "write_table"})
     back = store.read(ORDERS.target_table)
-    written = good.count()
-    if back.count() != written:
+    if back.count() != counted.get["n"]:
         raise RuntimeError("row count read back differs from rows written")
     return back
 
@@ -207,8 +230,8 @@ def write_rejects(spark: SparkSession, root: str, run_id: str = "run-0001") -> D
     """Store the refused rows by table and run and read them back."""
     store = TableStore(spark, new_run_dir(spark, "write-rejects"))
     conformed = conformed_orders(spark, root)
-    store_rejects(store, conformed, ORDERS.source_table, run_id)
-    back = store.read_rejects().where((F.col("table_name") == ORDERS.source_table) & (F.col("run_id") == run_id))
+    store.commit(written_rejects(store, conformed, ORDERS.source_table, run_id), {"run_id": run_id})
+    back = store.read_rejects(ORDERS.source_table).where(F.col("run_id") == run_id)
     store.write_report(run_id, "reject_sample", reject_sample(back, ORDERS.key))
     return back.select("table_name", "run_id", *conformed.columns)
 
@@ -218,9 +241,8 @@ def write_run_report(spark: SparkSession, root: str) -> DataFrame:
     from shipshape.plans.reconciliation import reconcile
 
     store = TableStore(spark, new_run_dir(spark, "run-report"))
-    checks = reconcile(spark, root)
-    for run_id in ("run-0001", "run-0002"):
-        store.write_report(run_id, "checks", checks)
+    store.write_report("run-0001", "checks", reconcile(spark, root))
+    store.write_report("run-0002", "checks", store.read_report("run-0001", "checks"))
     latest = store.report_runs()[-1]
     return store.read_report(latest, "checks").selectExpr(f"'{latest}' AS run_id", *R.CHECK_COLUMNS)
 
@@ -255,10 +277,13 @@ def watermark_window_job(spark: SparkSession, root: str) -> DataFrame:
     return _load_job(spark, root, "window")
 
 
+def window_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the watermark window upserted by key instead of inserted as they come."""
+    return _load_job(spark, root, "window_upsert")
+
+
 def create_target(store: TableStore, spark: SparkSession, spec: TableSpec, mapping) -> None:
     """Create an empty target table with the mapped columns, typed from their target types."""
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField(m.target_column, C.target_types(mapping)[m.target_column])
                            for m in mapping])
     store.publish({spec.target_table: spark.createDataFrame([], schema)},
@@ -347,6 +372,16 @@ def load_and_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_into(store, spark, root, store.read(STATE), store.read(ORDERS.target_table))
 
 
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, rejected rows, verdict and retry candidates of one reconciliation.
+
+    A check that cannot run counts as failed.
+    """
+    store = TableStore(spark, new_run_dir(spark, "validation"))
+    reconcile_into(store, spark, root, read_table(spark, root, STATE))
+    return store.read_report(store.report_runs()[-1], "validation_summary")
+
+
 def stream_incremental_load(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The incremental load of src_orders run as a checkpointed file stream until caught up."""
     from shipshape.streaming.incremental import stream_incremental_load as run_stream

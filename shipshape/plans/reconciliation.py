@@ -131,13 +131,6 @@ def table_status(spark: SparkSession, root: str) -> DataFrame:
     return status(reconcile(spark, root))
 
 
-def validation_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Totals, rejected rows, verdict and retry candidates of the full reconciliation."""
-    from shipshape.operators.report import validation_summary as summary
-
-    return summary(reconcile(spark, root), read_table(spark, root, "load_state"))
-
-
 # DuckDB statements of what some of these checks return, over the tables registered as
 # views under their names; the tests compare the Spark queries with them.
 ROW_COUNT_SQL = """

@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs write their tables, checkpoints and reports to.
 
     On a cluster this is ``spark.checkpoint.dir`` (a folder every executor can
-    reach); when it is unset the session's warehouse folder is used.
+    reach). Only a local session without it may use its warehouse folder instead.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         value = spark.conf.get("spark.sql.warehouse.dir")
     return value.rstrip("/")
 

@@ -17,15 +17,18 @@ def scan_key_ranges(df: DataFrame, key: str, step: int = 50_000) -> DataFrame:
 
     One range [lo, hi + 1) when hi - lo < step; otherwise ranges k = 0 .. floor((hi-lo)/step),
     empty ones included. Rows with a NULL key form one extra range with NULL bounds.
-    The counts are one grouped aggregate; the full list of ranges is generated by
-    ``sequence`` from the bounds, so nothing is collected.
+    The counts are one grouped aggregate; the full list of ranges is generated from the
+    bounds in blocks of a million, so keys may lie far apart and nothing is collected.
     """
     k = quote(key)
     counts = (df.selectExpr(k).groupBy(F.expr(f"{k} IS NULL").alias("is_null"))
               .agg(F.expr(f"min({k})").alias("lo"), F.expr(f"max({k})").alias("hi"),
                    F.expr("count(1)").alias("n")))
     bounds = counts.where("NOT is_null").select("lo", "hi")
-    ranges = bounds.selectExpr("lo", "hi", f"explode(sequence(0, CAST(floor((hi - lo) / {step}) AS BIGINT))) AS range_id")
+    block = 1_000_000
+    blocks = bounds.selectExpr("lo", "hi", f"CAST(floor((hi - lo) / {step}) AS BIGINT) AS last").selectExpr(
+        "lo", "hi", "last", f"explode(sequence(0L, last DIV {block})) AS block")
+    ranges = blocks.selectExpr("lo", "hi", f"explode(sequence(block * {block}, least(last, (block + 1) * {block} - 1))) AS range_id")
     ranges = ranges.selectExpr(
         "range_id", f"lo + range_id * {step} AS lower_bound",
         f"CASE WHEN hi - lo < {step} THEN hi + 1 ELSE lo + (range_id + 1) * {step} END AS upper_bound")

@@ -1,17 +1,18 @@
 """A small versioned table store with atomic publication, on any Hadoop file system.
 
 Parquet has no transactions, and a Parquet path cannot be overwritten while it is
-being read. So every write goes to a new version directory, and a job publishes
-its tables by writing one commit file that names each table's current directory.
-A commit file appears whole or not at all (created once, never rewritten), so a
-job that fails before its commit leaves every table as it was, and target and
-load state published together move together.
+being read. So every write goes to a new directory, and a job publishes its tables
+by one commit file that names each table's current directories, single files and
+columns. An append adds a directory, an upsert replaces the files it touches, and
+a new column is only named. A commit file is written under another name and then
+renamed, so it appears whole or not at all: a job that fails before its commit
+leaves every table as it was, and tables published together move together.
 
 Layout under the store root::
 
-    tables/<name>/<version>/      Parquet files of one version
-    commits/<number>.json         {"tables": {name: path}, "meta": {...}}
-    rejects/table_name=<t>/run_id=<r>/   refused rows with reasons
+    tables/<name>/<version>/      Parquet files of one write
+    commits/<number>.json         {"tables": {name: {"paths", "schema"}}, "meta": {...}}
+    rejects/<table>/<run>/<version>/     refused rows with reasons
     reports/run_id=<r>/           run reports (JSON)
 
 Tables can also be registered by path (a version made elsewhere), which is how
@@ -21,9 +22,22 @@ a store starts from existing tables without copying them.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job published a table after this job had read it."""
+
+
+def plain_path(uri: str) -> str:
+    """A file's address as Hadoop paths print it, from the encoded form in a DataFrame."""
+    return re.sub(r"^(\w+:)//(?=/)", r"\1", unquote(uri))
 
 
 class TableStore:
@@ -78,34 +92,52 @@ class TableStore:
         data["number"] = nums[-1]
         return data
 
-    def commit(self, tables: dict[str, str], meta: dict | None = None) -> int:
-        """Publish new current paths for the given tables (others keep theirs) in one step."""
+    def commit(self, tables: dict[str, dict], meta: dict | None = None, read_at: dict | None = None) -> int:
+        """Publish new versions of the given tables (others keep theirs) in one step.
+
+        ``read_at`` is the commit from which the new versions were computed. If one of the tables
+        has changed since, nothing is published and ConcurrentChange is raised.
+        """
         last = self.latest_commit()
-        merged = {**last["tables"], **tables}
+        if read_at is not None:
+            stale = [name for name in tables if last["tables"].get(name) != read_at["tables"].get(name)]
+            if stale:
+                raise ConcurrentChange(f"changed by another job: {', '.join(stale)}")
         number = last["number"] + 1
-        self.write_new_text(f"{self.root}/commits/{number:08d}.json",
-                             json.dumps({"tables": merged, "meta": meta or {}}, default=str))
+        path, draft = f"{self.root}/commits/{number:08d}.json", f"{self.root}/commits/{uuid.uuid4().hex}.draft"
+        self.write_new_text(draft, json.dumps({"tables": {**last["tables"], **tables}, "meta": meta or {}}, default=str))
+        if self.exists(path) or not self._fs.rename(self._Path(draft), self._Path(path)):
+            raise ConcurrentChange(f"another job published commit {number} first")
         return number
 
     def register(self, tables: dict[str, str]) -> int:
         """Start tables from existing paths, without copying them."""
-        return self.commit(tables, {"action": "register"})
+        return self.commit({name: self.version([path], self.spark.read.parquet(path).schema) for name, path in tables.items()},
+                           {"action": "register"})
 
     # -- tables -------------------------------------------------------------------
     def has(self, name: str) -> bool:
         return name in self.latest_commit()["tables"]
 
-    def path(self, name: str) -> str:
+    def current(self, name: str) -> dict:
+        """The published version of a table: its ``paths`` and ``schema``."""
         tables = self.latest_commit()["tables"]
         if name not in tables:
             raise KeyError(f"table {name!r} is not in the store at {self.root}")
         return tables[name]
 
+    def version(self, paths: Iterable[str], schema: T.StructType) -> dict:
+        return {"paths": [self._fs.makeQualified(self._Path(p)).toString() for p in paths], "schema": schema.jsonValue()}
+
+    def read_version(self, version: dict) -> DataFrame:
+        """The rows of a version; columns that a file lacks are NULL."""
+        return self.spark.read.schema(T.StructType.fromJson(version["schema"])).parquet(*version["paths"])
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.read_version(self.current(name))
 
     def write_version(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, not yet published, version of ``name``; returns its path.
+        """Write ``df`` as a new, not yet published, directory of ``name``; returns its path.
 
         Spark's commit protocol makes the directory complete or absent; retried tasks of
         lost executors overwrite only their own attempt files.
@@ -114,29 +146,57 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, versions: dict[str, DataFrame], meta: dict | None = None) -> dict[str, str]:
-        """Write new versions of several tables, then publish them together."""
-        paths = {name: self.write_version(name, df) for name, df in versions.items()}
-        self.commit(paths, meta)
-        return paths
+    def replaced(self, name: str, df: DataFrame) -> dict:
+        """An unpublished version of ``name`` that holds the rows of ``df`` only."""
+        return self.version([self.write_version(name, df)], df.schema)
 
-    # -- rejects and reports ------------------------------------------------------
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
+    def with_paths_added(self, name: str, paths: list[str]) -> dict:
+        """An unpublished version of ``name`` with more directories; old files stay as they are."""
+        old = self.current(name)
+        return {**old, "paths": old["paths"] + self.version(paths, T.StructType())["paths"]}
+
+    def extended(self, name: str, df: DataFrame) -> dict:
+        """An unpublished version of ``name`` with the rows of ``df`` added."""
+        return self.with_paths_added(name, [self.write_version(name, df)]) if self.has(name) else self.replaced(name, df)
+
+    def with_files_replaced(self, name: str, files: Iterable[str], df: DataFrame) -> dict:
+        """An unpublished version of ``name`` in which ``df`` takes the place of some of its files.
+
+        ``files`` are addresses from ``_metadata.file_path``. Directories without such a file stay
+        listed as one entry, the others by their remaining files.
+        """
+        old, gone = self.current(name), {plain_path(f) for f in files}
+        parents = {f.rsplit("/", 1)[0] for f in gone}
+        paths = [p for p in old["paths"] if p not in gone and p not in parents]
+        split = {p for p in old["paths"] if p in parents}
+        if split:
+            every = map(plain_path, self.read_version({**old, "paths": sorted(split)}).inputFiles())
+            paths += [f for f in every if f not in gone]
+        return {"paths": paths + self.version([self.write_version(name, df)], df.schema)["paths"], "schema": old["schema"]}
+
+    def with_columns_added(self, name: str, fields: list[T.StructField]) -> dict:
+        """An unpublished version of ``name`` with more columns, NULL in all rows; no file is written."""
+        old = self.current(name)
+        return {**old, "schema": T.StructType(T.StructType.fromJson(old["schema"]).fields + fields).jsonValue()}
+
+    def publish(self, tables: dict[str, DataFrame], meta: dict | None = None) -> None:
+        """Write the whole content of several tables, then publish them together."""
+        self.commit({name: self.replaced(name, df) for name, df in tables.items()}, meta)
 
-    def write_rejects(self, rejects: DataFrame) -> None:
-        """Append refused rows, partitioned by table and run, so each run's rejects stay apart."""
-        schema = f"{self.rejects_path()}/_schema.json"
-        if not self.exists(schema):
-            self.write_new_text(schema, rejects.schema.json())
-        rejects.write.mode("append").partitionBy("table_name", "run_id").parquet(self.rejects_path())
+    # -- rejects and reports ------------------------------------------------------
+    def rejects_version(self, table: str, run_id: str, rejects: DataFrame) -> dict[str, dict]:
+        """Refused rows of a run, written to the run's own folder and not yet published.
 
-    def read_rejects(self) -> DataFrame:
-        """All stored rejects; none, with the right columns, if every row so far was accepted."""
-        from pyspark.sql.types import StructType
+        Published with the run's target, they count once however often a run is repeated.
+        """
+        name, path = f"rejects/{table}", f"{self.root}/rejects/{table}/{run_id}/{uuid.uuid4().hex}"
+        rejects.write.mode("errorifexists").parquet(path)
+        new = self.version([path], rejects.schema)
+        return {name: {**new, "paths": (self.current(name)["paths"] if self.has(name) else []) + new["paths"]}}
 
-        schema = StructType.fromJson(json.loads(self.read_text(f"{self.rejects_path()}/_schema.json")))
-        return self.spark.read.schema(schema).parquet(self.rejects_path())
+    def read_rejects(self, table: str) -> DataFrame:
+        """All stored rejects of a table; none, with the right columns, if every row so far was accepted."""
+        return self.read(f"rejects/{table}")
 
     def reports_path(self) -> str:
         return f"{self.root}/reports"
@@ -158,8 +218,6 @@ class TableStore:
 
     def read_report(self, run_id: str, part: str) -> DataFrame:
         """Read a stored report part back by its stored schema, without recomputing anything."""
-        from pyspark.sql.types import StructType
-
         path = f"{self.reports_path()}/run_id={run_id}/{part}"
-        schema = StructType.fromJson(json.loads(self.read_text(f"{path}/_schema.json")))
+        schema = T.StructType.fromJson(json.loads(self.read_text(f"{path}/_schema.json")))
         return self.spark.read.schema(schema).json(path)

@@ -2,14 +2,16 @@
 
 Source files are read as a file stream with the declared schema. Rows with a version
 above the stored one (fixed when the stream first starts, and kept with its
-checkpoint) are conformed batch by batch. The stream keeps, per key, the greatest
-and least whole row at the highest version seen so far (the same max/min structs
-as the batch loads), merged batch by batch, so the target it publishes equals the
-one-shot incremental load however the input is split, in any order.
-
-Each micro-batch publishes target, per-key state and load state in one commit that
-records the batch id; a replayed batch after a restart finds its id committed and
-does nothing, so progress is exactly once.
+checkpoint) are conformed batch by batch. For every key it has met, the stream keeps
+two small tables: the greatest and least whole row at the highest version seen in each
+batch, and the target rows that it found there first. From both follow the rows of a
+key whatever the order of the batches, also when a later tie restores the old ones, so
+the published target equals the one-shot incremental load.
+
+Each micro-batch changes the target as it is published then, and rewrites only the
+files that hold its keys, so rows that other loads add in between stay. Target, rejects,
+both tables and load state are published in one commit that records the batch; a
+replayed batch finds its number committed and does nothing, so progress is exactly once.
 """
 
 from __future__ import annotations
@@ -22,14 +24,15 @@ from pyspark.sql import types as T
 
 from shipshape.functions.canonical import quote
 from shipshape.operators import load as L
-from shipshape.operators.compare import ORDER_FIELD, descending_sql
+from shipshape.operators.compare import ORDER_FIELD, Key, descending_sql, key_columns, key_known_sql
 from shipshape.operators.conform import REASONS, conform
 from shipshape.operators.mapping import ColumnMap
-from shipshape.plans.jobs import STATE, TableSpec, store_rejects, updated_state
+from shipshape.plans.jobs import STATE, TableSpec, merged, publish_load, written_rejects
+from shipshape.sources.scans import stored_value
 from shipshape.sources.store import TableStore
 
-BEST = "_stream_best"
-BASE = "_stream_base"
+# Tables of a stream beside its target, by source table: its best rows, what they replaced, its progress.
+BEST, REPLACED, PROGRESS = "_stream_best", "_stream_replaced", "_stream_progress"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -42,27 +45,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def best_rows(accepted: DataFrame, key: str, version: str) -> DataFrame:
+def best_rows(accepted: DataFrame, key: Key, version: str) -> DataFrame:
     """Per key: ``hi`` = greatest row at the highest version, ``lo`` = least one (with order fields)."""
     vtype = {f.name: f.dataType for f in accepted.schema.fields}[version]
-    cols = [c for c in accepted.columns if c != key]
-    fields = ", ".join(f"'{c}', {quote(c)}" for c in cols)
+    keys = key_columns(key)
+    fields = ", ".join(f"'{c}', {quote(c)}" for c in accepted.columns if c not in keys)
     v = quote(version)
-    return accepted.where(f"{quote(key)} IS NOT NULL").groupBy(quote(key)).agg(
+    return accepted.where(key_known_sql(key)).groupBy(*map(quote, keys)).agg(
         F.expr(f"max(named_struct('{ORDER_FIELD}', {v}, {fields}))").alias("hi"),
         F.expr(f"min(named_struct('{ORDER_FIELD}', {descending_sql(v, vtype)}, {fields}))").alias("lo"))
 
 
-def merge_best(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Running per-key best rows: max of the greatest, min of the least."""
-    return old.unionByName(new).groupBy(quote(key)).agg(F.expr("max(hi)").alias("hi"), F.expr("min(lo)").alias("lo"))
-
-
-def chosen_from_best(best: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Keys whose highest version is held by one distinct row, as rows of ``columns``."""
-    return (best.select(key, F.col("hi").dropFields(ORDER_FIELD).alias("h"),
-                        F.col("lo").dropFields(ORDER_FIELD).alias("l"))
-            .where("h <=> l").selectExpr(quote(key), "h.*").select(*columns))
+def chosen_from_best(best: DataFrame, key: Key, columns: list[str]) -> DataFrame:
+    """Keys whose highest version over all batches is held by one distinct row, as rows of ``columns``."""
+    keys = [quote(c) for c in key_columns(key)]
+    return (best.groupBy(*keys).agg(F.max("hi").dropFields(ORDER_FIELD).alias("h"), F.min("lo").dropFields(ORDER_FIELD).alias("l"))
+            .where("h <=> l").selectExpr(*keys, "h.*").select(*map(quote, columns)))
 
 
 class IncrementalStream:
@@ -79,51 +77,53 @@ class IncrementalStream:
         marker = f"{self.checkpoint}_start.json"
         if self.store.exists(marker):
             return json.loads(self.store.read_text(marker))["last_scn"]
-        rows = self.store.read(STATE).where(F.col("source_table") == self.spec.source_table) \
-            .select("last_scn").limit(1).collect()
-        last = rows[0][0] if rows else None
+        last = stored_value(self.store.read(STATE), self.spec.source_table, "last_scn")
         self.store.write_new_text(marker, json.dumps({"last_scn": last}))
         return last
 
     def _last_batch(self) -> int:
-        meta = self.store.latest_commit().get("meta", {})
-        return int(meta.get("stream_batch", -1)) if meta.get("stream") == self.checkpoint else -1
+        name = f"{PROGRESS}/{self.spec.source_table}"
+        return self.store.read(name).first()["batch"] if self.store.has(name) else -1
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch already committed is skipped."""
         if batch_id <= self._last_batch():
             return
-        spec, store = self.spec, self.store
-        run_id = f"stream-{batch_id:08d}"
-        path = store.write_version(f"_staging/{run_id}/{spec.source_table}", conform(batch, self.mapping))
-        conformed = store.spark.read.parquet(path)
-        store_rejects(store, conformed, spec.source_table, run_id)
+        spec, store, spark = self.spec, self.store, self.store.spark
+        run_id, keys, read_at = f"stream-{batch_id:08d}", key_columns(spec.key), store.latest_commit()
+        conformed = spark.read.parquet(store.write_version(f"_staging/{run_id}/{spec.source_table}", conform(batch, self.mapping)))
+        rejects = written_rejects(store, conformed, spec.source_table, run_id)
         accepted = conformed.where(f"size({REASONS}) = 0").drop(REASONS)
-        batch_best = best_rows(accepted, spec.key, spec.version)
-        best = merge_best(store.read(BEST), batch_best, spec.key) if store.has(BEST) else batch_best
-        best_path = store.write_version(BEST, best)
-        best = store.spark.read.parquet(best_path)
-        columns = [m.target_column for m in self.mapping]
-        target = L.upsert_chosen(store.read(BASE), chosen_from_best(best, spec.key, columns), spec.key)
+
+        best, replaced = f"{BEST}/{spec.source_table}", f"{REPLACED}/{spec.source_table}"
+        new_best = store.extended(best, best_rows(accepted, spec.key, spec.version))
+        touched = spark.read.parquet(new_best["paths"][-1]).select(*map(quote, keys))
+        first_met = touched.join(store.read(best).select(*map(quote, keys)), keys, "left_anti") if store.has(best) else touched
+        target = store.read(spec.target_table)
+        new_replaced = store.extended(replaced, target.join(first_met, keys, "left_semi").select(*map(quote, target.columns)))
+
+        chosen = chosen_from_best(store.read_version(new_best).join(touched, keys, "left_semi"), spec.key,
+                                  [m.target_column for m in self.mapping])
+        before = L.align(store.read_version(new_replaced).join(touched, keys, "left_semi"), target.schema)
+        after = L.upsert_chosen(before, chosen, spec.key)
+        new_target = merged(store, spec.target_table, touched, spec.key,
+                            lambda rows: rows.join(touched, keys, "left_anti").select(*map(quote, target.columns)).unionByName(after))
+
         stats = conformed.selectExpr("count(1) AS n", f"count_if(size({REASONS}) > 0) AS failed",
                                      f"max({quote(spec.version)}) AS top").collect()[0]
-        old = store.read(STATE).where(F.col("source_table") == spec.source_table).select("last_scn").collect()
-        old_v = old[0][0] if old else None
-        top = stats["top"]
+        old_v, top = stored_value(store.read(STATE), spec.source_table, "last_scn"), stats["top"]
         changes = {"last_mode": "incremental", "last_scn": old_v if top is None else max(old_v or top, top),
                    "last_run_status": "PARTIAL" if stats["failed"] else "SUCCESS",
                    "last_rows_read": stats["n"], "last_failed_rows": stats["failed"],
                    "last_message": f"stream batch {batch_id}"}
-        target_path = store.write_version(spec.target_table, target)
-        state_path = store.write_version(STATE, updated_state(store, spec.source_table, changes))
-        store.commit({spec.target_table: target_path, BEST: best_path, STATE: state_path},
-                     {"stream": self.checkpoint, "stream_batch": batch_id})
+        progress = f"{PROGRESS}/{spec.source_table}"
+        done = store.replaced(progress, spark.createDataFrame([(batch_id,)], "batch long"))
+        publish_load(store, spec, {spec.target_table: new_target, best: new_best, replaced: new_replaced, progress: done, **rejects},
+                     changes, read_at, {"stream": self.checkpoint, "stream_batch": batch_id})
 
     def run(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Consume all available input, then stop; returns the published target."""
         spark = self.store.spark
-        if not self.store.has(BASE):
-            self.store.commit({BASE: self.store.path(self.spec.target_table)}, {"action": "stream base"})
         start = self._start_version()
         reader = spark.readStream.schema(self.schema)
         if max_files_per_trigger:

@@ -11,8 +11,8 @@ from shipshape.sources.store import TableStore
 
 def test_rejects_can_be_read_when_there_are_none(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    store.write_rejects(spark.createDataFrame([], "order_id long, table_name string, run_id string"))
-    assert store.read_rejects().columns == ["order_id", "table_name", "run_id"] and store.read_rejects().count() == 0
+    store.commit(store.rejects_version("t", "run", spark.createDataFrame([], "order_id long, table_name string, run_id string")))
+    assert store.read_rejects("t").columns == ["order_id", "table_name", "run_id"] and store.read_rejects("t").count() == 0
 
 
 def test_empty_string_counts_as_a_value(spark):

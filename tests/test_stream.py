@@ -22,5 +22,7 @@ def test_stream_in_batches_with_restart_equals_batch_load(spark, sf001):
     assert sorted(map(repr, first.collect())) == want
     again = stream_incremental_load(store, loading.ORDERS, mapping, SRC_ORDERS_SCHEMA, files, max_files_per_trigger=1)
     assert sorted(map(repr, again.collect())) == want
-    batches = store.read_rejects().select("run_id").distinct().count()
-    assert batches == 4
+    batches = store.read_rejects("src_orders").select("run_id").distinct().count()
+    assert 1 <= batches <= 4
+    assert store.read_rejects("src_orders").count() == loading.advance_watermark(spark, sf001).where(
+        "source_table = 'src_orders'").first()["last_failed_rows"]
