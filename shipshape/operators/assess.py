@@ -447,3 +447,21 @@ def table_load_order(obj_catalog: DataFrame, constraints: DataFrame) -> DataFram
         settled = count
     return tables.join(level, ["database_name", "table_name"], "left").selectExpr(
         "database_name", "owner", "table_name", "CAST(load_level AS INT) AS load_level")
+
+
+# -- approval ---------------------------------------------------------------------
+def approve_mappings(mappings: DataFrame, objects: DataFrame) -> DataFrame:
+    """Approval of every mapping of a table: Low risk is approved, and a saved decision overrides the risk.
+
+    Mappings of source views are left out. ``table_ready`` tells whether all of a table's mappings
+    are approved; the window that finds it holds one table's columns at a time.
+    """
+    views = (objects.where("side = 'source' AND object_type = 'VIEW'")
+             .selectExpr("database_name AS source_database", "upper(trim(object_name)) AS view_name").distinct())
+    tables = mappings.join(views, (mappings["source_database"] == views["source_database"])
+                           & (F.upper(F.trim(mappings["source_table"])) == views["view_name"]), "left_anti")
+    low = "coalesce(upper(trim(risk)) = 'LOW', false)"
+    return tables.selectExpr(
+        "mapping_id", "source_database", "source_table", "source_column", f"coalesce(approved, {low}) AS approved",
+        f"CASE WHEN approved IS NOT NULL THEN 'column' WHEN {low} THEN 'risk' ELSE 'none' END AS decided_by",
+        f"bool_and(coalesce(approved, {low})) OVER (PARTITION BY source_database, source_table) AS table_ready")

@@ -112,3 +112,16 @@ def compare_rows(src: DataFrame, tgt: DataFrame, pairs, key: Key, version: str,
             .selectExpr(*names, f"{status} AS status",
                         f"CASE WHEN {status} = 'mismatch' THEN mm ELSE CAST(array() AS ARRAY<STRING>) END "
                         "AS mismatched_columns"))
+
+
+def differing_values(src: DataFrame, tgt: DataFrame, pairs, key: Key, version: str) -> DataFrame:
+    """The canonical texts that differ, side by side, for every key that compare_rows calls a 'mismatch'."""
+    keys = key_columns(key)
+    s = top_and_bottom_rows(src.where(key_known_sql(key)), key, version, highest=True).where("hi <=> lo").drop("lo")
+    t = top_and_bottom_rows(tgt, key, None).where("hi <=> lo").selectExpr(*map(quote, keys), "hi AS thi")
+    texts = [f"named_struct('column_name', {sql_string(p.source)}, 'target_column', {sql_string(p.target)}, "
+             f"'source_value', {canonical_sql(f'hi.{quote(p.source)}', p.source_type)}, "
+             f"'target_value', {canonical_sql(f'thi.{quote(p.target)}', p.target_type)})"
+             for p in pairs if p.source not in keys and p.target not in keys]
+    return (s.join(t, keys).selectExpr(*map(quote, keys), f"inline(array({', '.join(texts)}))")
+            .where("NOT (source_value <=> target_value)"))

@@ -37,6 +37,11 @@ def build_mappings(spark: SparkSession, root: str) -> DataFrame:
     return A.build_mappings(_t(spark, root, "column_mappings"))
 
 
+def approve_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Approval by risk and by saved decision per column, and which tables are wholly approved."""
+    return A.approve_mappings(_t(spark, root, "column_mappings"), _t(spark, root, "obj_catalog"))
+
+
 def audit_mappings(spark: SparkSession, root: str) -> DataFrame:
     return A.audit_mappings(_t(spark, root, "column_mappings"))
 
@@ -173,6 +178,17 @@ SELECT mapping_id, source_table, source_column, target_table,
 FROM column_mappings
 """
 
+APPROVALS_SQL = """
+WITH judged AS (
+  SELECT m.*, upper(trim(risk)) = 'LOW' AS low FROM column_mappings m
+  ANTI JOIN (SELECT * FROM obj_catalog WHERE side = 'source' AND object_type = 'VIEW') v
+  ON v.database_name = m.source_database AND upper(trim(v.object_name)) = upper(trim(m.source_table)))
+SELECT mapping_id, source_database, source_table, source_column, coalesce(approved, low) AS approved,
+       CASE WHEN approved IS NOT NULL THEN 'column' WHEN low THEN 'risk' ELSE 'none' END AS decided_by,
+       count(*) FILTER (WHERE NOT coalesce(approved, low)) OVER (PARTITION BY source_database, source_table) = 0 AS table_ready
+FROM judged
+"""
+
 NARROW_TYPES_SQL = """
 WITH c AS (SELECT DISTINCT * FROM col_catalog WHERE side = 'source' AND engine = 'oracle'),
 r AS (

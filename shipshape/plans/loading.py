@@ -277,7 +277,7 @@ def watermark_window_job(spark: SparkSession, root: str) -> DataFrame:
     return _load_job(spark, root, "window")
 
 
-def window_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def watermark_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the watermark window upserted by key instead of inserted as they come."""
     return _load_job(spark, root, "window_upsert")
 

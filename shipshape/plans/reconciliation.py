@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shipshape.operators import reconcile as R
 from shipshape.operators.compare import compare_rows as compare_rows_op
+from shipshape.operators.compare import differing_values
 from shipshape.operators.mapping import table_mapping
 from shipshape.sources.tables import read_table
 
@@ -117,6 +118,12 @@ def compare_rows_sample(spark: SparkSession, root: str, sample_size: int = 1000)
     return compare_rows_op(src, tgt, pairs, KEYS[0], VERSION, sample_size=sample_size)
 
 
+def compare_rows_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The differing values, source beside target, of every order whose rows don't match."""
+    src, tgt, pairs = order_pairs(spark, root)
+    return differing_values(src, tgt, pairs, KEYS[0], VERSION)
+
+
 def column_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One row per mapped column with the outcome of each column check."""
     from shipshape.operators.report import column_matrix as matrix

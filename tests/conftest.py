@@ -15,7 +15,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["src_orders", "tgt_orders", "src_customers", "obj_catalog", "col_catalog", "key_constraints",
-          "index_columns", "code_lines", "deployed_code", "column_mappings", "load_state"]
+          "index_columns", "code_lines", "deployed_code", "column_mappings", "load_state", "src_rows", "tgt_rows"]
 
 
 def data_dir(name: str) -> str:
