@@ -12,7 +12,7 @@ import xxhash
 from shipshape.llm import personal_data, quality_rules, simhash_dedup, toxicity
 from shipshape.llm.components import connected_components
 from shipshape.llm.decontamination import find_leaks
-from shipshape.llm.line_dedup import dedup_lines, within_one_edit
+from shipshape.llm.line_dedup import dedup_lines, within_edits
 from shipshape.llm.quality_classifier import score_quality
 from shipshape.llm.secret_scan import KINDS, find_secrets
 from shipshape.llm.source_mixing import mix_sources
@@ -39,15 +39,45 @@ def test_odd_rows_keep_their_number(spark, rows):
 
 
 def test_line_dedup_keeps_the_earliest(spark):
-    changed, longer, far = SENTENCE.replace("brown", "red"), SENTENCE + " today", SENTENCE.replace("brown", "red").replace("lazy", "old")
+    changed, longer, far = SENTENCE.replace("brown", "red"), SENTENCE + " today", " ".join(["red" if i % 4 == 1 else w for i, w in enumerate(SENTENCE.split())])
     rows = [(1, f"{SENTENCE}\nfirst"), (2, f"{changed}\nsecond\nfirst"), (3, f"{longer}\n\nthird"), (4, f"{far} now"), (None, "third")]
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in dedup_lines(docs(spark, rows, "doc_id long, text string")).collect()}
     assert found == {1: (f"{SENTENCE}\nfirst", 0), 2: ("second", 2), 3: ("\nthird", 1), 4: (f"{far} now", 0), None: ("", 1)}
 
 
 def test_word_edits():
-    assert within_one_edit("a b c", "a c") and within_one_edit("a b c", "A x c") and within_one_edit("a", "a")
-    assert not within_one_edit("a b c", "b a c") and not within_one_edit("a b c d", "a b")
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = np.random.default_rng(2)
+    for _ in range(3000):
+        a, b = ([bytes([w]) for w in rng.integers(65, 68, rng.integers(1, 14))] for _ in range(2))
+        for share in (0.2, 0.33):
+            assert within_edits(a, b, share) == (distance(a, b) <= int(share * max(len(a), len(b))))
+
+
+def test_line_dedup_finds_all_lines_within_the_bound(spark):
+    rng = np.random.default_rng(4)
+    lines = []
+    for n in (4, 5, 7, 8, 19, 57, 85):
+        for _ in range(12):
+            line = [f"w{int(w)}" for w in rng.zipf(1.3, n) % 400]
+            lines.append(line)
+            for edits in (n // 10, n // 5, n // 5 + 1):
+                copy = list(line)
+                for at in rng.choice(n, edits, replace=False):
+                    copy[at:at + 1] = [[], ["new"], [copy[at], "new"]][rng.integers(3)] if at < len(copy) else []
+                lines.append(copy or ["new"])
+    words = [[w.encode() for w in line] for line in lines]
+    want = [any(a == b or within_edits(a, b, 0.2) for b in words[:i]) for i, a in enumerate(words)]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    found = {r["doc_id"]: r["n_removed"] for r in dedup_lines(docs(spark, rows, "doc_id long, text string")).collect()}
+    assert [found[i] == 1 for i in range(len(lines))] == want and 100 < sum(want) < len(want) - 80
 
 
 def test_fingerprint_follows_its_definition():
