@@ -1,8 +1,8 @@
 """Credentials in text, told apart from examples by how many owners share them.
 
-Every candidate is hashed, and the hashes are counted over the whole corpus by distinct
-documents and owners. A value that many owners carry was copied from a manual or a template;
-one that a single owner carries and that looks random may still open a door.
+Every candidate is hashed, and the hashes are counted over the whole corpus by distinct texts
+and owners. A value that many texts or owners carry was copied from a manual or a template;
+one that a single owner carries in few texts and that looks random may still open a door.
 """
 
 from __future__ import annotations
@@ -58,25 +58,30 @@ def spans_of(text: Column, rank: int) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 1, most_texts: int = 10) -> DataFrame:
     """Candidate secrets of every text, each with a verdict from its spread over the corpus.
 
     Returns one row for each row of ``docs`` (doc_id, text, and the column named by ``owner``):
     doc_id and ``spans``, an array of (start, rank, end, verdict) sorted by start and then by the
     kind's place in KINDS. Offsets count code points, ends are exclusive. The verdict is ``live``
-    for random-looking values that at most ``most_owners`` owners hold, ``copied`` for values that
-    more hold, and ``weak`` for the rest. A null text counts as empty, null owners as one owner;
+    for random-looking values that at most ``most_owners`` owners hold in at most ``most_texts``
+    different texts, ``copied`` for values with more of either, and ``weak`` for the rest. Copies of
+    one text count once, for one owner, wherever they are. A null text counts as empty, null owners as one owner;
     repeated rows keep their rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = staged(docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+    found = staged(docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.xxhash64(text).alias("content"),
                                F.array_sort(F.concat(*(spans_of(text, i) for i in range(len(KINDS))))).alias("found")))
     # Row numbers are stable here: they follow the partitions of the staged files.
     found = found.withColumn("row", F.monotonically_increasing_id())
-    each = found.select("row", "doc_id", "owner", F.inline("found"))
-    spread = (each.groupBy("secret", "owner").agg(F.count("*").alias("uses"))
-              .groupBy("secret").agg(F.count("*").alias("owners")))
-    verdict = F.when(F.col("owners") > most_owners, "copied").when(F.col("random"), "live").otherwise("weak")
+    each = found.select("row", "owner", "content", F.inline("found"))
+    uses = each.select("secret", "owner", "content").distinct()
+    by_text = (uses.groupBy("secret", "content").agg(F.min("owner").alias("home")).groupBy("secret", "home").agg(F.count("*").alias("n"))
+               .groupBy("secret").agg(F.sum("n").alias("texts"), F.count("*").alias("homes")))
+    # An owner that has all the texts is the only one needed, whoever else mirrors some of them.
+    by_owner = uses.groupBy("secret", "owner").agg(F.count("*").alias("n")).groupBy("secret").agg(F.max("n").alias("most_held"))
+    spread = by_text.join(by_owner, "secret").select("secret", "texts", F.when(F.col("most_held") == F.col("texts"), 1).otherwise(F.col("homes")).alias("owners"))
+    verdict = F.when((F.col("owners") > most_owners) | (F.col("texts") > most_texts), "copied").when(F.col("random"), "live").otherwise("weak")
     judged = (each.join(spread, "secret").groupBy("row")
               .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", verdict.alias("verdict")))).alias("spans")))
     return found.select("row", "doc_id").join(judged, "row", "left").select(

@@ -124,6 +124,14 @@ def test_secret_spans_and_owners(spark):
     assert found[2]["spans"] == []
 
 
+def test_mirrored_secrets_stay_live_and_pasted_ones_do_not(spark):
+    own, pasted = "sk-aZ3kd93jKx82mQw7Rt5u", "sk-q8Wn3vB7xL0pRtz4Ks6y"  # invented values
+    rows = [(1, f"key {own}", "a", ""), (2, f"key {own}", "b", ""), (3, f"again {own}", "b", "")]
+    rows += [(i, f"example {i} {pasted}", "hot", "") for i in range(10, 30)]
+    found = {r["doc_id"]: r["spans"][0]["verdict"] for r in find_secrets(docs(spark, rows)).collect()}
+    assert found == {i: "live" if i < 10 else "copied" for i in found} and len(found) == 23
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i * i % 97), "abc"[i % 3] if i % 7 else None, "") for i in range(600)]
     mixed = mix_sources(docs(spark, rows)).toPandas()
