@@ -36,10 +36,11 @@ SPELLED = {
     "un": "1", "deux": "2", "trois": "3", "quatre": "4", "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
     "null": "0", "eins": "1", "zwei": "2", "drei": "3", "vier": "4", "fünf": "5", "sechs": "6", "sieben": "7", "acht": "8", "neun": "9",
 }
-_digit = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + "|[0-9])"
+_spelled = "|".join(sorted(SPELLED, key=len, reverse=True))
 LOOKALIKE_RUN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
-# Ten or more digits of which some are spelled, with an optional leading plus.
-SPELLED_RUN = re.compile(rf"(?<!\w)(?:\+|plus )?\x20?{_digit}(?:[\x20,-]{{1,2}}{_digit}){{9,}}(?!\w)", re.IGNORECASE)
+# Groups of digits and spelled digits in any mix, with an optional leading plus; commas only before single digits.
+SPELLED_RUN = re.compile(rf"(?<!\w)(?:\+|plus )?\x20?(?:{_spelled}|[0-9]++)(?:[\x20-]{{1,2}}(?:{_spelled}|[0-9]++)|[\x20,-]{{1,2}}(?:{_spelled}|[0-9](?![0-9])))*(?!\w)", re.IGNORECASE)
+SPELLED_DIGIT = re.compile(rf"(?<!\w)(?:{_spelled})(?!\w)", re.IGNORECASE)
 SPELLED_WORD = re.compile(r"plus |[^\W\d_]+|[\x20,]+", re.IGNORECASE)
 # "name (at) host [dot] org", and "name at host dot org" in plain words.
 BRACKETED = re.compile(r"\x20?[\[({<]\x20?(at|dot|punkt|point|punto|arroba)\x20?[\])}>]\x20?", re.IGNORECASE)
@@ -125,6 +126,8 @@ def lookalike_edits(text: str) -> list[tuple[int, int, str]]:
 def digit_edits(text: str) -> list[tuple[int, int, str]]:
     edits = []
     for run in SPELLED_RUN.finditer(text):
+        if not SPELLED_DIGIT.search(run[0]):
+            continue
         for m in SPELLED_WORD.finditer(text, run.start(), run.end()):
             word = m[0].lower()
             edits.append((m.start(), m.end(), "+" if word == "plus " else SPELLED.get(word, "")))

@@ -158,6 +158,14 @@ def test_disguised_personal_data():
     assert hashlib.sha256(b"").hexdigest()[:4] == "e3b0" and personal_data.identifiers("1.2.3.400 4111 1111 1111 1112") == []
 
 
+def test_partly_spelled_numbers():
+    # Invented numbers.
+    for number in ("+49 170 five five five one two three four", "4111 1111 1111 one one one one", "4111-1111-one one one one-1111"):
+        text = f"it is {number}, 12 times"
+        assert [text[s.start:s.end] for s in personal_data.disguised(text, personal_data.identifiers(text))] == [number]
+    assert personal_data.digit_edits("on 12 3 2020, 4 of 5") == []
+
+
 def test_repeated_words_by_brute_force():
     rng = np.random.default_rng(5)
     for n in (0, 4, 5, 6, 60):
