@@ -28,6 +28,8 @@ def test_every_kind_of_difference_by_a_key_of_two_columns(spark):
     found = {tuple(r["key_values"]): (r["status"], r["mismatched_columns"]) for r in compare_tables(keyed_tables(mappings, keys), source, target).collect()}
     assert found == {("y", "1"): ("mismatch", ["QTY", "NAME"]), ("x", "2"): ("ambiguous", []), ("x", "3"): ("missing", []),
                      ("x", "4"): ("duplicate", []), ("x", "5"): ("extra", [])}
+    emptied = compare_tables(keyed_tables(mappings, keys), source.limit(0), target).collect()
+    assert {(*r["key_values"], r["status"]) for r in emptied} == {(b, a, "extra") for b, a in [("x", "1"), ("y", "1"), ("x", "2"), ("x", "4"), ("x", "5")]}
     unmapped = mappings.where("source_column <> 'B'")
     assert compare_tables(keyed_tables(unmapped, keys), source, target).count() == 0
 
