@@ -34,6 +34,12 @@ KINDS = (
 SPAN = "array<struct<start:int,rank:int,end:int,secret:bigint,random:boolean>>"
 
 
+def random_looking(value: Column, kind: Kind) -> Column:
+    """Whether a value has half as many different characters as it is long, or eight; a URL's password always counts."""
+    different = F.size(F.array_distinct(F.split(value, "")))
+    return F.lit(kind.name == "login") | (different * 2 >= F.least(F.length(value), F.lit(16)))
+
+
 def spans_of(text: Column, rank: int) -> Column:
     """Leftmost matches of one kind, without overlaps, as SPAN.
 
@@ -49,7 +55,7 @@ def spans_of(text: Column, rank: int) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["whole"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.xxhash64(piece["value"]).alias("secret"),
-                        (F.size(F.array_distinct(F.split(piece["value"], ""))) >= 8).alias("random"))
+                        random_looking(piece["value"], kind).alias("random"))
         return F.struct(end.alias("at"), F.when(F.length(piece["value"]) >= kind.least, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
@@ -65,7 +71,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 1, m
     doc_id and ``spans``, an array of (start, rank, end, verdict) sorted by start and then by the
     kind's place in KINDS. Offsets count code points, ends are exclusive. The verdict is ``live``
     for random-looking values that at most ``most_owners`` owners hold in at most ``most_texts``
-    different texts, ``copied`` for values with more of either, and ``weak`` for the rest. Copies of
+    different texts, ``copied`` for values with more of either, and ``weak`` for the rest. Passwords in URLs need not look random. Copies of
     one text count once, for one owner, wherever they are. A null text counts as empty, null owners as one owner;
     repeated rows keep their rows.
     """

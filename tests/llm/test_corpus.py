@@ -132,6 +132,13 @@ def test_mirrored_secrets_stay_live_and_pasted_ones_do_not(spark):
     assert found == {i: "live" if i < 10 else "copied" for i in found} and len(found) == 23
 
 
+def test_short_and_repetitive_passwords_can_be_live(spark):
+    # Invented logins and passwords.
+    texts = ["ftp://joe:k3yX9a@host", "ftp://ann:aabbaabbaabb@host", "password=q7Rt2x", "password=aaaaaaaa"]
+    found = find_secrets(docs(spark, [(i, t, "a", "") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r["spans"][0]["verdict"] for r in found] == ["live", "live", "live", "weak"]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i * i % 97), "abc"[i % 3] if i % 7 else None, "") for i in range(600)]
     mixed = mix_sources(docs(spark, rows)).toPandas()
