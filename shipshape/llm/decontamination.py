@@ -21,17 +21,15 @@ UNITS = ("mm cm dm km m mg g kg t ml cl dl l s min h hz khz mhz ghz kb mb gb tb
          "dollars euros pounds cents percent meters metres miles hours minutes seconds days weeks months years degrees")
 
 
-def template(text: Column, with_values: bool) -> Column:
-    """The words of a text in lower case, with numbers, names and units replaced.
+def template(text: Column) -> Column:
+    """The words of a text in lower case; numbers, names and units follow their placeholder.
 
-    A capitalised word inside a sentence counts as a name. ``with_values`` keeps the value
-    behind the placeholder, and the words stay in the same places.
+    Every capitalised word counts as a name, also where it opens a sentence.
     """
-    value = "$0" if with_values else ""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll},;] )\p{Lu}\p{L}+", NAME + value)
-    text = F.regexp_replace(F.lower(text), r"[0-9]+", f" {NUMBER}{value} ")
-    text = F.regexp_replace(text, rf"({NUMBER}[0-9]*) {{1,2}}({'|'.join(UNITS.split())})(?![\p{{L}}])", f"$1 {UNIT}{value and '$2'}")
-    return F.regexp_extract_all(text, F.lit(rf"[{NAME}{NUMBER}{UNIT}]?[\p{{L}}\p{{M}}0-9]+|[{NAME}{NUMBER}{UNIT}]"), F.lit(0))
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<![\p{L}\p{M}0-9])\p{Lu}\p{L}+", f"{NAME}$0")
+    text = F.regexp_replace(F.lower(text), r"[0-9]+(?:[.,][0-9]+)*", f" {NUMBER}$0 ")
+    text = F.regexp_replace(text, rf"({NUMBER}[0-9.,]+)[\s\x{{A0}}]+{NAME}?({'|'.join(UNITS.split())})(?![\p{{L}}])", f"$1 {UNIT}$2")
+    return F.regexp_extract_all(text, F.lit(rf"{NUMBER}[0-9.,]+|[{NAME}{UNIT}]?[\p{{L}}\p{{M}}]+"), F.lit(0))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -53,12 +51,22 @@ def is_slot(word: Column) -> Column:
     return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
 
 
+def window_keys(words: Column, length: int) -> Column:
+    """(at, window) of every window, once with placeholders for names and once with the names.
+
+    The second finds copies whose capitals have changed.
+    """
+    bare = F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
+    named = F.transform(words, lambda w: F.when(F.substring(w, 1, 1) == NAME, F.substring(w, 2, 1 << 30))
+                        .when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
+    return F.concat(windows(bare, length), windows(named, length))
+
+
 def valued_windows(texts: DataFrame, by: str, length: int) -> DataFrame:
     """(``by``, at, window, words) of every text, where ``words`` has the window's words with their values."""
-    bare = lambda words: F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    valued = lambda words: F.transform(windows(bare(words), length), lambda w: F.struct(
+    valued = lambda words: F.transform(window_keys(words, length), lambda w: F.struct(
         w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], length).alias("words")))
-    return texts.select(by, F.inline(once(template(F.col("text"), True), valued)))
+    return texts.select(by, F.inline(once(template(F.col("text")), valued)))
 
 
 def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
@@ -68,7 +76,8 @@ def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
     """
     texts = items.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.max("text").alias("text"))
     listed = valued_windows(texts, "item_id", length).withColumn("telling", F.exists("words", lambda w: ~is_slot(w)))
-    totals = listed.groupBy("item_id").agg(F.count_if("telling").alias("telling_windows"), F.count("*").alias("all_windows"))
+    totals = listed.groupBy("item_id").agg(F.count_distinct(F.when(F.col("telling"), F.col("at"))).alias("telling_windows"),
+                                            F.count_distinct("at").alias("all_windows"))
     none = F.col("telling_windows") == 0
     return listed.join(totals, "item_id").where(F.col("telling") | none).select(
         "item_id", "at", "window", "words", F.when(none, F.col("all_windows")).otherwise(F.col("telling_windows")).alias("total"))
@@ -83,12 +92,13 @@ def consistent_share(suspects: DataFrame, items: DataFrame, likely: DataFrame, l
     asked = items.select("item_id", "window", "total", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     matched = (valued_windows(suspects, "doc_id", length).join(asked, "window").join(likely, ["doc_id", "item_id"], "left_semi")
                .withColumn("shift", F.col("at") - F.col("item_at")))
-    slots = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.col("words").alias("own")), lambda s: is_slot(s["asked"]))
+    slots = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.transform("words", lambda w: F.translate(w, NAME, "")).alias("own")),
+                     lambda s: is_slot(s["asked"]))
     by_value = Window.partitionBy("doc_id", "item_id", "shift", "asked")
     values = matched.select("doc_id", "item_id", "total", "shift", "item_at", F.inline_outer(slots)).withColumn(
         "torn", F.coalesce(F.min("own").over(by_value) != F.max("own").over(by_value), F.lit(False)))
     by_window = values.groupBy("doc_id", "item_id", "total", "shift", "item_at").agg(
-        F.bool_or("torn").alias("torn"), F.bool_and(F.coalesce(F.col("own") == F.col("asked"), F.lit(True))).alias("same"))
+        F.bool_or("torn").alias("torn"), F.bool_and(F.coalesce(F.col("own") == F.translate("asked", NAME, ""), F.lit(True))).alias("same"))
     return by_window.where("NOT torn").groupBy("doc_id", "item_id", "total").agg(
         F.count_distinct("item_at").alias("covered"), F.bool_and("same").alias("same_values")).select(
         "doc_id", "item_id", (F.col("covered") / F.col("total")).alias("share"), "same_values")
@@ -107,7 +117,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 5, least_share:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     items = staged(benchmark_windows(items, length))
     lookup = sent_if_small(items.select("window", "item_id", "at", "total"))
-    hashes = F.transform(windows(template(F.col("text"), False), length), lambda w: w["window"])
+    hashes = F.array_distinct(F.transform(once(template(F.col("text")), lambda words: window_keys(words, length)), lambda w: w["window"]))
     likely = staged(docs.select("doc_id", F.explode(hashes).alias("window")).join(lookup, "window")
                     .groupBy("doc_id", "item_id", "total").agg(F.count_distinct("at").alias("covered"))
                     .where(F.col("covered") >= F.col("total") * least_share).select("doc_id", "item_id"))

@@ -113,6 +113,15 @@ def test_reworded_benchmark_items_are_found(spark):
     assert found == {1: True, 2: False}
 
 
+def test_names_that_open_sentences_and_changed_capitals(spark):
+    item = "Anna has 12 apples. Ben gives her 5 more. How many apples does Anna have now?"
+    other = item.replace("Anna", "Maria").replace("Ben", "Tom").replace("12", "1,250").replace("5", "2.5")
+    rows = [(1, item.lower()), (2, item.replace(" ", "\n")), (3, other), (4, item.upper()), (5, SENTENCE)]
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = {r["doc_id"]: (r["share"], r["same_values"]) for r in find_leaks(docs(spark, rows, "doc_id long, text string"), items).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False), 4: (1.0, True)}
+
+
 def test_secret_spans_and_owners(spark):
     key, shared = "aZ3kd93jKx82mQ", "q8Wn3vB7xL0pRt"  # invented values
     text = f"é password: '{key}' token=ab AKIA{'Z9' * 9} {'0af' * 9} secret = {shared}"
