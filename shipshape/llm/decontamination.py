@@ -62,9 +62,27 @@ def window_keys(words: Column, length: int) -> Column:
     return F.concat(windows(bare, length), windows(named, length))
 
 
-def valued_windows(texts: DataFrame, by: str, length: int) -> DataFrame:
+def literal_keys(words: Column, lengths: list[int]) -> Column:
+    """(at, window) of every window of the given lengths, with all names, numbers and units as they stand."""
+    literal = F.transform(words, lambda w: F.translate(w, NAME + NUMBER + UNIT, ""))
+    return F.concat(*(windows(literal, n) for n in lengths))
+
+
+def document_keys(words: Column, length: int, short: list[int]) -> Column:
+    """The keys of a document, which can hold items of the ``short`` lengths anywhere."""
+    keys = window_keys(words, length)
+    return F.concat(keys, literal_keys(words, short)) if short else keys
+
+
+def item_keys(words: Column, length: int) -> Column:
+    """The keys of an item; one of fewer than ``length`` words is sought word for word, too."""
+    keys = window_keys(words, length)
+    return F.when(F.size(words) < length, F.concat(keys, literal_keys(words, [length]))).otherwise(keys)
+
+
+def valued_windows(texts: DataFrame, by: str, length: int, keys: Callable[[Column], Column]) -> DataFrame:
     """(``by``, at, window, words) of every text, where ``words`` has the window's words with their values."""
-    valued = lambda words: F.transform(window_keys(words, length), lambda w: F.struct(
+    valued = lambda words: F.transform(keys(words), lambda w: F.struct(
         w["at"].alias("at"), w["window"].alias("window"), F.slice(words, w["at"], length).alias("words")))
     return texts.select(by, F.inline(once(template(F.col("text")), valued)))
 
@@ -75,7 +93,7 @@ def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
     Windows of placeholders only are left out, unless an item has no others.
     """
     texts = items.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.max("text").alias("text"))
-    listed = valued_windows(texts, "item_id", length).withColumn("telling", F.exists("words", lambda w: ~is_slot(w)))
+    listed = valued_windows(texts, "item_id", length, lambda words: item_keys(words, length)).withColumn("telling", F.exists("words", lambda w: ~is_slot(w)))
     totals = listed.groupBy("item_id").agg(F.count_distinct(F.when(F.col("telling"), F.col("at"))).alias("telling_windows"),
                                             F.count_distinct("at").alias("all_windows"))
     none = F.col("telling_windows") == 0
@@ -83,14 +101,14 @@ def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
         "item_id", "at", "window", "words", F.when(none, F.col("all_windows")).otherwise(F.col("telling_windows")).alias("total"))
 
 
-def consistent_share(suspects: DataFrame, items: DataFrame, likely: DataFrame, length: int) -> DataFrame:
+def consistent_share(suspects: DataFrame, items: DataFrame, likely: DataFrame, length: int, short: list[int]) -> DataFrame:
     """(doc_id, item_id, share, same_values) of the likely pairs, from windows with consistent values.
 
     Within one alignment of document and item, a benchmark value that stands for two different
     values spoils the windows it is in.
     """
     asked = items.select("item_id", "window", "total", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    matched = (valued_windows(suspects, "doc_id", length).join(asked, "window").join(likely, ["doc_id", "item_id"], "left_semi")
+    matched = (valued_windows(suspects, "doc_id", length, lambda words: document_keys(words, length, short)).join(asked, "window").join(likely, ["doc_id", "item_id"], "left_semi")
                .withColumn("shift", F.col("at") - F.col("item_at")))
     slots = F.filter(F.arrays_zip(F.col("item_words").alias("asked"), F.transform("words", lambda w: F.translate(w, NAME, "")).alias("own")),
                      lambda s: is_slot(s["asked"]))
@@ -109,20 +127,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 5, least_share:
 
     Returns (doc_id, item_id, share, same_values) for every pair where consistent windows cover
     at least ``least_share`` of the item's windows of ``length`` words. ``share`` is that part,
-    and ``same_values`` tells a verbatim copy from a re-parameterised one. Rows of ``docs``
+    and ``same_values`` tells a verbatim copy from a re-parameterised one. Items of fewer than
+    ``length`` words are found word for word anywhere, but with other values only where they are the
+    whole text: their templates fit too much else. Rows of ``docs``
     (doc_id, text) that share an id are judged as one document; rows and items without an id
     are left out because no result could name them. Null and empty texts match nothing, of
     items with one id the last text in sort order counts, and other columns are ignored.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     items = staged(benchmark_windows(items, length))
+    short = [r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n") < length).distinct().collect()]
     lookup = sent_if_small(items.select("window", "item_id", "at", "total"))
-    hashes = F.array_distinct(F.transform(once(template(F.col("text")), lambda words: window_keys(words, length)), lambda w: w["window"]))
+    hashes = F.array_distinct(F.transform(once(template(F.col("text")), lambda words: document_keys(words, length, short)), lambda w: w["window"]))
     likely = staged(docs.select("doc_id", F.explode(hashes).alias("window")).join(lookup, "window")
                     .groupBy("doc_id", "item_id", "total").agg(F.count_distinct("at").alias("covered"))
                     .where(F.col("covered") >= F.col("total") * least_share).select("doc_id", "item_id"))
     suspects = docs.join(likely, "doc_id", "left_semi")
-    return consistent_share(suspects, items, likely, length).where(F.col("share") >= least_share)
+    return consistent_share(suspects, items, likely, length, short).where(F.col("share") >= least_share)
 
 
 def leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,13 @@ def test_names_that_open_sentences_and_changed_capitals(spark):
     assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False), 4: (1.0, True)}
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    rows = [(1, f"{SENTENCE}. Who wrote Hamlet? {SENTENCE}"), (2, f"{SENTENCE}. Who wrote Faust? {SENTENCE}"), (3, "Who wrote Hamlet?")]
+    items = spark.createDataFrame([(7, "Who wrote Hamlet?"), (9, SENTENCE + " every day")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs(spark, rows, "doc_id long, text string"), items, least_share=1.0).collect()}
+    assert found == {(1, 7), (3, 7)}
+
+
 def test_secret_spans_and_owners(spark):
     key, shared = "aZ3kd93jKx82mQ", "q8Wn3vB7xL0pRt"  # invented values
     text = f"é password: '{key}' token=ab AKIA{'Z9' * 9} {'0af' * 9} secret = {shared}"
