@@ -4,7 +4,7 @@ All checks of one table pair come from two passes per side:
 
 1. one wide aggregate: row count, NULL keys, and per column non-NULL count,
    minimum, maximum, exact sum, longest string, plus the order-free checksum;
-2. one aggregate of exact distinct counts (key and columns), kept apart so the
+2. one aggregate over (column, value) for exact distinct counts, kept apart so the
    cheap checks stay a single scan with map-side partial aggregation.
 
 The one-row results of both sides are joined and unfolded with ``inline`` into
@@ -108,16 +108,32 @@ def _side_aggregate(df: DataFrame, prefix: str, cols: list[tuple[str, T.DataType
     return df.selectExpr(*aggs)
 
 
+def _short_value_sql(c: str, dtype: T.DataType) -> str:
+    """A value as at most 33 bytes, equal exactly when the values are; long texts and binaries stand as their SHA-256."""
+    value = sketch_input_sql(c, dtype)
+    value = value if isinstance(dtype, T.BinaryType) else f"CAST(CAST({value} AS STRING) AS BINARY)"
+    return f"IF(octet_length({value}) <= 32, {value}, concat(X'00', unhex(sha2({value}, 256))))"
+
+
 def _side_distinct(df: DataFrame, prefix: str, cols: list[tuple[str, T.DataType]], keys: list[str],
                    want_keys: bool, want_cols: list[int]) -> DataFrame:
-    """Exact distinct counts of the key and the listed columns, in a second aggregate."""
-    aggs = []
+    """Exact distinct counts of the key and the listed columns, as one row.
+
+    All columns are counted in one aggregate over (column, value). Only short values are shuffled, each once
+    for every task that met it.
+    """
+    values = [(f"c{i}__distinct", _short_value_sql(quote(cols[i][0]), cols[i][1])) for i in want_cols]
     if want_keys and keys:
-        aggs.append(f"count(DISTINCT {', '.join(quote(k) for k in keys)}) AS {prefix}key_distinct")
-    for i in want_cols:
-        name, dtype = cols[i]
-        aggs.append(f"count(DISTINCT {normalized_sql(quote(name), dtype)}) AS {prefix}c{i}__distinct")
-    return df.selectExpr(*aggs)
+        types = {f.name: f.dataType for f in df.schema.fields}
+        parts = [_short_value_sql(quote(k), types[k]) for k in keys]
+        # Several parts are joined as hex, so that their borders stay clear.
+        values.append(("key_distinct", parts[0] if len(parts) == 1 else f"CAST(concat_ws(':', {', '.join(f'hex({p})' for p in parts)}) AS BINARY)"))
+    known = [f"{quote(k)} IS NOT NULL" for k in keys] if want_keys else []
+    cells = ", ".join(f"named_struct('place', {i}, 'value', {f'IF({" AND ".join(known)}, {v}, NULL)' if name == 'key_distinct' else v})"
+                      for i, (name, v) in enumerate(values))
+    counted = (df.selectExpr(f"inline(array({cells}))").where("value IS NOT NULL").groupBy("place", "value").agg(F.lit(1).alias("one"))
+               .groupBy("place").agg(F.count("*").alias("n")))
+    return counted.selectExpr(*[f"coalesce(max(IF(place = {i}, n, NULL)), 0) AS {prefix}{name}" for i, (name, _) in enumerate(values)])
 
 
 def _status_sql(ok: str) -> str:
@@ -163,6 +179,11 @@ def reconcile_checks(src: DataFrame, tgt: DataFrame, pairs: list[ColumnPair], ke
     def equal(a: str, b: str) -> str:
         return f"{a} <=> {b}"
 
+    def same_value(i: int, ext: str):
+        """Doubles are compared as they are, since their text is rounded; other values have one text each."""
+        both = all(isinstance(t, (T.DoubleType, T.FloatType)) for t in (pairs[i].source_type, pairs[i].target_type))
+        return (lambda a, b: f"s_c{i}__{ext} <=> t_c{i}__{ext}") if both else equal
+
     def num(c: str) -> str:
         return f"CAST({c} AS STRING)"
 
@@ -191,7 +212,7 @@ def reconcile_checks(src: DataFrame, tgt: DataFrame, pairs: list[ColumnPair], ke
         for ext in ("min", "max"):
             if _wants(checks, p, ext):
                 emit(ext, p.source, extreme_sql(f"s_{c}__{ext}", p.source_type),
-                     extreme_sql(f"t_{c}__{ext}", p.target_type), equal)
+                     extreme_sql(f"t_{c}__{ext}", p.target_type), same_value(i, ext))
         if _wants(checks, p, "sum"):
             emit("sum", p.source, exact_sum_sql(p.source_type, f"{c}__sum", "s_"),
                  exact_sum_sql(p.target_type, f"{c}__sum", "t_"), equal)
@@ -208,7 +229,7 @@ def reconcile_checks(src: DataFrame, tgt: DataFrame, pairs: list[ColumnPair], ke
         return src.sparkSession.createDataFrame([], CHECK_SCHEMA)
     # Stage the values first: status rules then refer to plain columns, so no value
     # expression is repeated inside another.
-    values = row.selectExpr(*[x for n, (_, _, sv, tv, _) in enumerate(specs)
+    values = row.selectExpr(*[c for c in row.columns if c.endswith(("__min", "__max"))], *[x for n, (_, _, sv, tv, _) in enumerate(specs)
                               for x in (f"CAST({sv} AS STRING) AS v{n}_s", f"CAST({tv} AS STRING) AS v{n}_t")])
     structs = ", ".join(
         f"named_struct('table_name', {sql_string(table_name)}, 'column_name', {sql_string(column)}, "

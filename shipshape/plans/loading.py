@@ -27,7 +27,7 @@ from shipshape.plans.jobs import (STATE, LoadResult, TableSpec, metrics_frame, r
 from shipshape.session import new_run_dir
 from shipshape.sources import scans
 from shipshape.sources.store import TableStore
-from shipshape.sources.tables import SRC_ORDERS_SCHEMA, read_declared, read_table, table_path
+from shipshape.sources.tables import SRC_ORDERS_SCHEMA, read_declared, read_table, table_exists, table_path
 
 ORDERS = TableSpec("src_orders", "tgt_orders", "order_id", version="row_scn", change_time="last_modified")
 CUSTOMERS = TableSpec("src_customers", "tgt_customers", "customer_id")
@@ -154,18 +154,12 @@ def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     return L.with_total(m)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def evolve_plan(spark: SparkSession, root: str, database: str = ORDERS_DATABASE) -> tuple[DataFrame, dict]:
     mappings = usable_mappings(read_table(spark, root, "column_mappings")).where(
         F.col("source_database") == database)
     names = [r[0] for r in mappings.select("target_table").distinct().collect()]
     schemas = {n: spark.read.parquet(table_path(root, n)).schema for n in names
-               if _table_exists(spark, table_path(root, n))}
+               if table_exists(spark, root, n)}
     return P.evolve_target(mappings, P.existing_columns(spark, schemas)), schemas
 
 

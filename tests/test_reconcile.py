@@ -78,3 +78,21 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
         e = est[row["column_name"]]
         for got, want in ((e["source_estimate"], int(row["source_value"])), (e["target_estimate"], int(row["target_value"]))):
             assert abs(got - want) <= 0.05 * want
+
+
+def test_extremes_of_doubles_are_compared_by_value(spark):
+    """Two invented tables whose largest values differ in the twelfth digit only."""
+    tables = [spark.createDataFrame([(1, 1.0), (2, top)], "id long, x double") for top in (3.14159265358, 3.14159265359)]
+    pairs = [R.ColumnPair("x", "x", "numeric", tables[0].schema["x"].dataType, tables[1].schema["x"].dataType)]
+    found = {r["check_name"]: r["status"] for r in R.reconcile_checks(*tables, pairs, ["id"], "t", {"min", "max"}).collect()}
+    assert found == {"min": "PASS", "max": "FAIL"}
+
+
+def test_distinct_counts_copy_no_rows(spark):
+    """Invented rows with a key of two columns, long texts and every kind of NULL."""
+    rows = [(1, "a", "x" * 50, 1.0), (1, "a", "x" * 51, -0.0), (1, "b", "x" * 50, 0.0), (None, "a", None, float("nan")), (2, None, "", float("nan"))]
+    table = spark.createDataFrame(rows, "a long, b string, text string, x double")
+    pairs = [R.ColumnPair(c, c, "string", table.schema[c].dataType, table.schema[c].dataType) for c in ("text", "x")]
+    checks = R.reconcile_checks(table, table, pairs, ["a", "b"], "t", {"distinct_count", "key_duplicates"})
+    assert {(r["column_name"], r["source_value"]) for r in checks.collect()} == {("a,b", "3"), ("text", "3"), ("x", "3")}
+    assert "Expand" not in checks._jdf.queryExecution().optimizedPlan().toString()
