@@ -9,7 +9,7 @@ A load job, for one table:
    the source,
 3. writes the refused rows to the run's own folder,
 4. writes what the accepted rows change: appends and windows add files, an upsert
-   replaces only the target files that hold one of its keys, a reload replaces all,
+   replaces only the folders that its keys fall into, a reload replaces all,
 5. publishes rejects, target and load state in one commit. A failure before it leaves
    all three as they were, and so does another job that changed the target meanwhile.
 
@@ -31,7 +31,7 @@ from shipshape.operators.compare import Key, key_columns
 from shipshape.operators.conform import REASONS, conform
 from shipshape.operators.mapping import ColumnMap
 from shipshape.sources import scans
-from shipshape.sources.store import TableStore, plain_path
+from shipshape.sources.store import BUCKET, TableStore, bucket_sql
 
 STATE = "load_state"
 
@@ -85,22 +85,13 @@ def reject_sample(rejects: DataFrame, key: Key, per_table: int = 5, per_run: int
 
 
 def merged(store: TableStore, name: str, keys: DataFrame, key: Key, change: Callable[[DataFrame], DataFrame]) -> dict:
-    """An unpublished version of a table in which only files that hold one of ``keys`` are rewritten.
+    """An unpublished version of a table in which only the buckets of ``keys`` are rewritten.
 
-    ``change`` gets the rows of those files and returns their successors, new keys included. They
-    are written in key order, so that later merges find neighbouring keys in few files; rows
-    that share a key may still be dealt over several files. File names are all that is collected.
+    ``change`` gets the rows of those buckets and returns their successors, new keys included.
     """
-    target, names = store.read(name), key_columns(key)
-    holding = (target.select(*map(quote, names), F.col("_metadata.file_path").alias("__file"))
-               .join(keys.select(*map(quote, names)), names, "left_semi").select("__file").distinct())
-    files = [row[0] for row in holding.collect()]
-    rows = target.limit(0)
-    if files:
-        rows = store.read_version({**store.current(name), "paths": [plain_path(f) for f in files]})
-    changed = L.align(change(rows), target.schema)
-    spread = F.xxhash64(*map(quote, changed.columns))
-    return store.with_files_replaced(name, files, changed.repartitionByRange(*map(quote, names), spread))
+    target, bucket = store.read(name), bucket_sql(", ".join(map(quote, key_columns(key))))
+    touched = [row[0] for row in keys.selectExpr(bucket).distinct().collect()]
+    return store.with_buckets_replaced(name, touched, lambda rows: L.align(change(rows), target.schema).withColumn(BUCKET, F.expr(bucket)))
 
 
 def _state_row(store: TableStore, table: str) -> dict:

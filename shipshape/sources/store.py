@@ -2,15 +2,16 @@
 
 Parquet has no transactions, and a Parquet path cannot be overwritten while it is
 being read. So every write goes to a new directory, and a job publishes its tables
-by one commit file that names each table's current directories, single files and
-columns. An append adds a directory, an upsert replaces the files it touches, and
-a new column is only named. A commit file is written under another name and then
-renamed, so it appears whole or not at all: a job that fails before its commit
-leaves every table as it was, and tables published together move together.
+by one commit file that names each table's current folders and columns. An append
+adds a folder. An upsert lets Spark's writer deal the rows over folders by a hash of
+their key, so that later ones only replace the folders their keys fall into. A
+commit file is written under another name and then renamed, so it appears whole or
+not at all: a job that fails before its commit leaves every table as it was, and
+tables published together move together.
 
 Layout under the store root::
 
-    tables/<name>/<version>/      Parquet files of one write
+    tables/<name>/<version>/      Parquet files of one write, in key_bucket=<n>/ after an upsert
     commits/<number>.json         {"tables": {name: {"paths", "schema"}}, "meta": {...}}
     rejects/<table>/<run>/<version>/     refused rows with reasons
     reports/run_id=<r>/           run reports (JSON)
@@ -24,10 +25,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,9 +36,13 @@ class ConcurrentChange(RuntimeError):
     """Another job published a table after this job had read it."""
 
 
-def plain_path(uri: str) -> str:
-    """A file's address as Hadoop paths print it, from the encoded form in a DataFrame."""
-    return re.sub(r"^(\w+:)//(?=/)", r"\1", unquote(uri))
+# The folder of a row in a table that is upserted: a hash of its key, and how many there are.
+BUCKET, BUCKETS = "key_bucket", 64
+
+
+def bucket_sql(key: str) -> str:
+    """The bucket of a row whose key columns or values are ``key`` (SQL, comma-separated)."""
+    return f"CAST(pmod(xxhash64({key}), {BUCKETS}) AS INT)"
 
 
 class TableStore:
@@ -159,20 +164,21 @@ class TableStore:
         """An unpublished version of ``name`` with the rows of ``df`` added."""
         return self.with_paths_added(name, [self.write_version(name, df)]) if self.has(name) else self.replaced(name, df)
 
-    def with_files_replaced(self, name: str, files: Iterable[str], df: DataFrame) -> dict:
-        """An unpublished version of ``name`` in which ``df`` takes the place of some of its files.
+    def with_buckets_replaced(self, name: str, buckets: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> dict:
+        """An unpublished version of ``name`` in which only the folders of some buckets are written anew.
 
-        ``files`` are addresses from ``_metadata.file_path``. Directories without such a file stay
-        listed as one entry, the others by their remaining files.
+        ``change`` gets their rows and returns the successors with their BUCKET. Folders without a
+        bucket, from appends or from before the first upsert, are dealt over buckets on the way.
         """
-        old, gone = self.current(name), {plain_path(f) for f in files}
-        parents = {f.rsplit("/", 1)[0] for f in gone}
-        paths = [p for p in old["paths"] if p not in gone and p not in parents]
-        split = {p for p in old["paths"] if p in parents}
-        if split:
-            every = map(plain_path, self.read_version({**old, "paths": sorted(split)}).inputFiles())
-            paths += [f for f in every if f not in gone]
-        return {"paths": paths + self.version([self.write_version(name, df)], df.schema)["paths"], "schema": old["schema"]}
+        old, buckets = self.current(name), set(buckets)
+        found = {p: re.search(rf"/{BUCKET}=([0-9]+)$", p) for p in old["paths"]}
+        kept = [p for p, m in found.items() if m and int(m[1]) not in buckets]
+        replaced = [p for p in old["paths"] if p not in kept]
+        rows = self.read_version({**old, "paths": replaced}) if replaced else self.read(name).limit(0)
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        change(rows).hint("rebalance", F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        new = [s.getPath().toString() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
+        return {**old, "paths": kept + new}
 
     def with_columns_added(self, name: str, fields: list[T.StructField]) -> dict:
         """An unpublished version of ``name`` with more columns, NULL in all rows; no file is written."""

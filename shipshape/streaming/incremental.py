@@ -3,13 +3,14 @@
 Source files are read as a file stream with the declared schema. Rows with a version
 above the stored one (fixed when the stream first starts, and kept with its
 checkpoint) are conformed batch by batch. For every key it has met, the stream keeps
-two small tables: the greatest and least whole row at the highest version seen in each
-batch, and the target rows that it found there first. From both follow the rows of a
+two tables: one row with the greatest and least whole row at the highest version so
+far, and the target rows that it found there first. From both follow the rows of a
 key whatever the order of the batches, also when a later tie restores the old ones, so
 the published target equals the one-shot incremental load.
 
-Each micro-batch changes the target as it is published then, and rewrites only the
-files that hold its keys, so rows that other loads add in between stay. Target, rejects,
+Both tables and the target lie in folders by a hash of the key. Each micro-batch reads and
+rewrites only the folders its keys fall into, however many batches came before, and
+rows that other loads add in between stay. Target, rejects,
 both tables and load state are published in one commit that records the batch; a
 replayed batch finds its number committed and does nothing, so progress is exactly once.
 """
@@ -59,8 +60,8 @@ def best_rows(accepted: DataFrame, key: Key, version: str) -> DataFrame:
 def chosen_from_best(best: DataFrame, key: Key, columns: list[str]) -> DataFrame:
     """Keys whose highest version over all batches is held by one distinct row, as rows of ``columns``."""
     keys = [quote(c) for c in key_columns(key)]
-    return (best.groupBy(*keys).agg(F.max("hi").dropFields(ORDER_FIELD).alias("h"), F.min("lo").dropFields(ORDER_FIELD).alias("l"))
-            .where("h <=> l").selectExpr(*keys, "h.*").select(*map(quote, columns)))
+    plain = best.select(*keys, F.col("hi").dropFields(ORDER_FIELD).alias("h"), F.col("lo").dropFields(ORDER_FIELD).alias("l"))
+    return plain.where("h <=> l").selectExpr(*keys, "h.*").select(*map(quote, columns))
 
 
 class IncrementalStream:
@@ -96,11 +97,16 @@ class IncrementalStream:
         accepted = conformed.where(f"size({REASONS}) = 0").drop(REASONS)
 
         best, replaced = f"{BEST}/{spec.source_table}", f"{REPLACED}/{spec.source_table}"
-        new_best = store.extended(best, best_rows(accepted, spec.key, spec.version))
-        touched = spark.read.parquet(new_best["paths"][-1]).select(*map(quote, keys))
-        first_met = touched.join(store.read(best).select(*map(quote, keys)), keys, "left_anti") if store.has(best) else touched
-        target = store.read(spec.target_table)
-        new_replaced = store.extended(replaced, target.join(first_met, keys, "left_semi").select(*map(quote, target.columns)))
+        own = spark.read.parquet(store.write_version(f"_staging/{run_id}/best", best_rows(accepted, spec.key, spec.version)))
+        touched, target = own.select(*map(quote, keys)), store.read(spec.target_table)
+        if not store.has(best):
+            store.publish({best: own.limit(0), replaced: target.limit(0)}, {"stream": self.checkpoint})
+            read_at = store.latest_commit()
+        first_met = touched.join(store.read(best).select(*map(quote, keys)), keys, "left_anti")
+        new_best = merged(store, best, touched, spec.key, lambda rows: rows.unionByName(own).groupBy(*map(quote, keys)).agg(
+            F.max("hi").alias("hi"), F.min("lo").alias("lo")))
+        new_replaced = merged(store, replaced, touched, spec.key, lambda rows: L.align(rows, target.schema).unionByName(
+            target.join(first_met, keys, "left_semi").select(*map(quote, target.columns))))
 
         chosen = chosen_from_best(store.read_version(new_best).join(touched, keys, "left_semi"), spec.key,
                                   [m.target_column for m in self.mapping])

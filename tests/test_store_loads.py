@@ -53,13 +53,13 @@ def values(store):
     return {(r["region"], r["no"]): r["v"] for r in store.read("tgt").collect()}
 
 
-def test_upsert_rewrites_only_files_that_hold_its_keys(store):
-    before = set(store.read("tgt").inputFiles())
+def test_upsert_rewrites_only_the_folders_of_its_keys(store):
     m = load(store, "upsert", ("a", 3, "new", 1, day(1)), ("b", 3, "added", 1, day(1)), (None, 3, "lost", 1, day(1)))
     assert (m["rows_inserted"], m["rows_updated"], m["rows_skipped"]) == (1, 1, 1)
-    assert len(before - set(store.read("tgt").inputFiles())) == 1
     assert values(store) == {("a", n): "old" for n in range(100)} | {("a", 3): "new", ("b", 3): "added"}
+    before = set(store.current("tgt")["paths"])
     load(store, "upsert", ("a", 4, "next", 2, day(2)), run="second")
+    assert len(before - set(store.current("tgt")["paths"])) == 1 and len(before) > 30
     assert values(store)[("a", 4)] == "next" and store.read("tgt").count() == 101
 
 
@@ -101,12 +101,18 @@ def test_stream_keeps_what_other_loads_add_and_restores_rows_after_a_tie(store,
     def arrive(*rows):
         source(store.spark, *rows).coalesce(1).write.mode("append").parquet(files)
         IncrementalStream(store, SPEC, MAPPING, SCHEMA, files).run()
+        return {n: set(store.current(n)["paths"]) for n in ("tgt", "_stream_best/src")}
 
     arrive(("a", 1, "s1", 1, day(1)), ("a", 2, "s1", 1, day(1)))
     load(store, "append", ("c", 1, "batch", 1, day(1)))
     arrive(("a", 1, "tie", 1, day(1)), ("a", 2, "s2", 2, day(2)))
     assert values(store) == {("a", n): "old" for n in range(100)} | {("a", 2): "s2", ("c", 1): "batch"}
     assert store.read("tgt").count() == 101
+    before = arrive(("a", 5, "s1", 1, day(1)))
+    for n in range(2, 5):  # one key a batch: each reads and writes one folder of each table
+        after = arrive(("a", 5, f"s{n}", n, day(n)))
+        assert all(len(before[t] - after[t]) == 1 for t in before)
+        before = after
 
 
 def test_a_table_changed_meanwhile_is_not_overwritten(store):
