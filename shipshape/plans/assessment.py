@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import assess as A
+from shipshape.operators.mapping_rules import apply_rules, rule_table
 from shipshape.session import new_run_dir
 from shipshape.sources.store import TableStore
 from shipshape.sources.tables import read_table
@@ -42,6 +43,17 @@ def approve_mappings(spark: SparkSession, root: str) -> DataFrame:
     return A.approve_mappings(_t(spark, root, "column_mappings"), _t(spark, root, "obj_catalog"))
 
 
+# The rule set of the migration; see operators.mapping_rules for what the patterns mean.
+EXCLUDED = [("AUDIT*", "*"), ("*", "PAYLOAD*")]
+TYPE_RULES = [("*", "*ID", "BIGINT"), ("*", "STATUS*", "NVARCHAR(50)"), ("ASSET", "STATUS*", "NVARCHAR(20)")]
+TABLE_PREFIX = "mig_"
+
+
+def apply_mapping_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Target names and types of all columns under the migration's rule set, with name clashes marked."""
+    return apply_rules(_t(spark, root, "column_mappings"), rule_table(spark, EXCLUDED, TYPE_RULES), TABLE_PREFIX)
+
+
 def audit_mappings(spark: SparkSession, root: str) -> DataFrame:
     return A.audit_mappings(_t(spark, root, "column_mappings"))
 

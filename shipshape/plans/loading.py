@@ -25,7 +25,7 @@ from shipshape.operators.mapping import scan_columns, table_mapping, usable_mapp
 from shipshape.plans.jobs import (STATE, LoadResult, TableSpec, metrics_frame, record_failure, reject_sample,
                                   run_table_load, written_rejects)
 from shipshape.session import new_run_dir
-from shipshape.sources import scans
+from shipshape.sources import balanced, scans
 from shipshape.sources.store import TableStore
 from shipshape.sources.tables import SRC_ORDERS_SCHEMA, read_declared, read_table, table_exists, table_path
 
@@ -64,6 +64,11 @@ def scan_key_ranges(spark: SparkSession, root: str, step: int = 50_000) -> DataF
     return scans.scan_key_ranges(read_table(spark, root, ORDERS.source_table), ORDERS.key, step)
 
 
+def scan_balanced_ranges(spark: SparkSession, root: str, readers: int = 32) -> DataFrame:
+    """Ranges of order_id with nearly equal row counts, one for each parallel reader."""
+    return balanced.scan_balanced_ranges(spark, read_table(spark, root, ORDERS.source_table), ORDERS.key, readers)
+
+
 def scan_since_version(spark: SparkSession, root: str) -> DataFrame:
     src = read_table(spark, root, ORDERS.source_table)
     return scans.scan_since_version(src, ORDERS.version, stored(spark, root, "last_scn"))

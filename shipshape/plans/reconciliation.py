@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from shipshape.operators import reconcile as R
 from shipshape.operators.compare import compare_rows as compare_rows_op
 from shipshape.operators.compare import differing_values
+from shipshape.operators.damage import damaged_ranges
 from shipshape.operators.mapping import table_mapping
+from shipshape.session import new_run_dir
+from shipshape.sources.store import TableStore
 from shipshape.sources.tables import read_table
 
 SOURCE, TARGET, KEYS = "src_orders", "tgt_orders", ["order_id"]
@@ -124,6 +126,11 @@ def compare_rows_detail(spark: SparkSession, root: str) -> DataFrame:
     return differing_values(src, tgt, pairs, KEYS[0], VERSION)
 
 
+def locate_damage(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest key ranges of the orders that must be loaded again."""
+    return damaged_ranges(TableStore(spark, new_run_dir(spark, "damage")), *order_pairs(spark, root), KEYS[0])
+
+
 def column_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One row per mapped column with the outcome of each column check."""
     from shipshape.operators.report import column_matrix as matrix
