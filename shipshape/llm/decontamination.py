@@ -37,35 +37,48 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def windows(words: Column, length: int) -> Column:
-    """(at, hash) of every window of ``length`` words; one window for shorter texts, none for empty ones."""
-    def of(words: Column) -> Column:
-        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1))))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                           lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, length)).alias("window")))
+def is_slot(word: Column) -> Column:
+    return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
 
-    return once(words, of)
 
+def with_placeholders(word: Column) -> Column:
+    return F.when(is_slot(word), F.substring(word, 1, 1)).otherwise(word)
 
-def is_slot(word: Column) -> Column:
-    return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
 
+def with_names(word: Column) -> Column:
+    """The word with a placeholder for numbers and units, but names as they stand: copies may have other capitals."""
+    return F.when(F.substring(word, 1, 1) == NAME, F.substring(word, 2, 1 << 30)).otherwise(with_placeholders(word))
+
+
+def as_it_stands(word: Column) -> Column:
+    return F.translate(word, NAME + NUMBER + UNIT, "")
 
-def window_keys(words: Column, length: int) -> Column:
-    """(at, window) of every window, once with placeholders for names and once with the names.
 
-    The second finds copies whose capitals have changed.
+def windows(words: Column, length: int, *forms: Callable[[Column], Column]) -> Column:
+    """(at, window) of every window of ``length`` words, once in each form; one window for shorter texts, none for empty ones.
+
+    Words are hashed once in each form, and a window's hash comes from those of its words.
     """
-    bare = F.transform(words, lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    named = F.transform(words, lambda w: F.when(F.substring(w, 1, 1) == NAME, F.substring(w, 2, 1 << 30))
-                        .when(is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    return F.concat(windows(bare, length), windows(named, length))
+    hashed = F.transform(words, lambda w: F.struct(*(F.xxhash64(form(w)).alias(f"f{k}") for k, form in enumerate(forms))))
+
+    def of(hashes: Column) -> Column:
+        n, places = F.size(hashes), range(1, length + 1)
+        beside = F.arrays_zip(*(F.slice(hashes, i, n).alias(f"w{i}") for i in places))
+        # Only whole windows count. A shorter text has one, and what it lacks is NULL, which changes no hash.
+        whole = F.slice(beside, 1, F.greatest(n - length + 1, F.least(n, F.lit(1))))
+        return F.flatten(F.transform(whole, lambda w, i: F.array(*(
+            F.struct((i + 1).alias("at"), F.xxhash64(*(w[f"w{j}"][f"f{k}"] for j in places)).alias("window")) for k in range(len(forms))))))
+
+    return once(hashed, of)
+
+
+def window_keys(words: Column, length: int) -> Column:
+    return windows(words, length, with_placeholders, with_names)
 
 
 def literal_keys(words: Column, lengths: list[int]) -> Column:
     """(at, window) of every window of the given lengths, with all names, numbers and units as they stand."""
-    literal = F.transform(words, lambda w: F.translate(w, NAME + NUMBER + UNIT, ""))
-    return F.concat(*(windows(literal, n) for n in lengths))
+    return F.concat(*(windows(words, n, as_it_stands) for n in lengths))
 
 
 def document_keys(words: Column, length: int, short: list[int]) -> Column:
@@ -142,7 +155,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 5, least_share:
     likely = staged(docs.select("doc_id", F.explode(hashes).alias("window")).join(lookup, "window")
                     .groupBy("doc_id", "item_id", "total").agg(F.count_distinct("at").alias("covered"))
                     .where(F.col("covered") >= F.col("total") * least_share).select("doc_id", "item_id"))
-    suspects = docs.join(likely, "doc_id", "left_semi")
+    suspects = docs.join(sent_if_small(likely.select("doc_id").distinct()), "doc_id", "left_semi")
     return consistent_share(suspects, items, likely, length, short).where(F.col("share") >= least_share)
 
 
