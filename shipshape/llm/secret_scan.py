@@ -105,8 +105,12 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
     plain = F.filter("spans", lambda s: s["rank"].isin(always))
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
+
+    def of_kind(rank: int) -> Column:
+        return count(lambda s: s["rank"] == rank)
+
     return find_secrets(read_corpus(spark, folder, "documents")).select(
-        "doc_id", *(count(lambda s, i=i: s["rank"] == i).alias(f"n_{KINDS[i].name}") for i in always),
+        "doc_id", *(of_kind(i).alias(f"n_{KINDS[i].name}") for i in always),
         F.sha2(told(plain), 256).alias("base_sha256"),
         told(F.filter("spans", lambda s: s["rank"].isin(always) | (s["verdict"] == "live"))).alias("spans"),
         count(lambda s: s["verdict"] == "live").alias("n_live"), count(lambda s: s["verdict"] == "copied").alias("n_copied"))
