@@ -28,8 +28,9 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, read_corpus(spark, folder, "labels"), into="quality_score")
-    return scored.where("quality_score >= 0.5").select(docs.columns)
+    name = "quality_score" + "_" * max(map(len, docs.columns))  # longer than any column there is
+    scored = score_quality(docs, read_corpus(spark, folder, "labels"), into=name)
+    return scored.where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
