@@ -110,8 +110,10 @@ def _side_aggregate(df: DataFrame, prefix: str, cols: list[tuple[str, T.DataType
 
 def _short_value_sql(c: str, dtype: T.DataType) -> str:
     """A value as at most 33 bytes, equal exactly when the values are; long texts and binaries stand as their SHA-256."""
-    value = sketch_input_sql(c, dtype)
-    value = value if isinstance(dtype, T.BinaryType) else f"CAST(CAST({value} AS STRING) AS BINARY)"
+    if not isinstance(dtype, (T.StringType, T.BinaryType)):
+        plain = c if isinstance(dtype, T.DecimalType) else sketch_input_sql(c, dtype)  # one column's decimals have one scale
+        return f"CAST(CAST({plain} AS STRING) AS BINARY)"
+    value = f"CAST({c} AS BINARY)"
     return f"IF(octet_length({value}) <= 32, {value}, concat(X'00', unhex(sha2({value}, 256))))"
 
 
