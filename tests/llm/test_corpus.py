@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -230,3 +231,16 @@ def test_learned_scores_on_held_out_documents(spark):
     assert sum((offence[i]["score"] >= 0.7) == (i % 5 == 0) for i in range(400)) >= 390
     span = offence[5]["offending"][0]
     assert "nasty" in dict(rows)[5][span["start"]:span["end"]]
+
+
+def test_line_marks_never_part_lines_within_the_bound():
+    rng = random.Random(3)
+    for _ in range(300):
+        line = [f"w{rng.randrange(500)}" for _ in range(rng.randrange(1, 90))]
+        other, edits = list(line), rng.randrange(6)
+        for _ in range(edits):  # made up for the test: words added, left out or replaced
+            at = rng.randrange(len(other) + 1)
+            other[at:at + rng.randrange(2)] = [f"x{rng.randrange(500)}"] * rng.randrange(2)
+        a, b = (line_dedup.line_marks(*line_dedup.hashed_words(" ".join(words).encode())) for words in (line, other))
+        if other:
+            assert sum(int(x[0] ^ y[0]).bit_count() for x, y in zip(a, b)) <= 2 * edits
