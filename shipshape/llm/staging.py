@@ -44,6 +44,14 @@ def staged(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of results that have been staged.
+
+    Spark does so when its driver collects garbage, which with a large heap can be half an hour away.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def sent_if_small(df: DataFrame) -> DataFrame:
     """``df`` with a broadcast hint if it has at most MOST_BROADCAST rows; it should be staged and narrow."""
     return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
