@@ -18,6 +18,8 @@ MOST_BROADCAST = 2_000_000
 # documents can outgrow an executor.
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, read through Spark so that any store works.
@@ -44,12 +46,18 @@ def staged(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of results that have been staged.
+def staged_lean(df: DataFrame) -> DataFrame:
+    """``staged`` for large steps: the shuffle files behind the result are deleted as soon as it is written.
 
-    Spark does so when its driver collects garbage, which with a large heap can be half an hour away.
+    Otherwise they stay on the executors' disks until the driver has collected every reference to them.
     """
-    spark.sparkContext._jvm.System.gc()
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return staged(df.select("*"))  # Spark reads the setting when a DataFrame is made
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
