@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.operators import assess as A
+from shipshape.operators import code_order
 from shipshape.operators.mapping_rules import apply_rules, rule_table
 from shipshape.session import new_run_dir
 from shipshape.sources.store import TableStore
@@ -88,6 +89,11 @@ def table_load_order(spark: SparkSession, root: str) -> DataFrame:
     return A.table_load_order(_t(spark, root, "obj_catalog"), _t(spark, root, "key_constraints"))
 
 
+def code_load_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored code object with its deployment level, the objects it forms a cycle with and the tables it names."""
+    return code_order.code_load_order(assemble_source(spark, root), _t(spark, root, "obj_catalog"))
+
+
 def _write_and_read(spark: SparkSession, purpose: str, name: str, df: DataFrame) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, purpose))
     store.publish({name: df}, {"run_id": f"run-{uuid.uuid4().hex[:8]}"})
