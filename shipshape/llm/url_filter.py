@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm.staging import read_corpus, staged
+from shipshape.llm.staging import read_corpus, sent_if_small, staged
 
 TOKEN = r"[a-z0-9]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -78,8 +78,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     address = F.concat("host", "path")
     distinct = parts.select(address.alias("address")).distinct()
     words = F.array_distinct(F.concat(F.regexp_extract_all(F.lower("address"), F.lit(f"({TOKEN})"), F.lit(1)), F.array(F.lit(""))))
-    tokens = distinct.select("address", F.explode(words).alias("token"))
-    fits = tokens.join(rarest_literals(rules, tokens), "token").where(F.expr("address RLIKE pattern"))
+    # Only words that some rule has are counted and looked up, so a word like "com" is never shuffled.
+    literals = staged(rules.select(F.explode("literals").alias("token")).union(rules.sparkSession.range(1).select(F.lit(""))).distinct())
+    tokens = distinct.select("address", F.explode(words).alias("token")).join(sent_if_small(literals), "token", "left_semi")
+    fits = tokens.join(sent_if_small(staged(rarest_literals(rules, tokens))), "token").where(F.expr("address RLIKE pattern"))
     best = (fits.groupBy("address").agg(F.max(F.struct("rank", F.length("name").alias("length"), "name", "verdict")).alias("best"))
             .select("address", "best.name", "best.verdict", "best.rank"))
     return (parts.withColumn("address", address).join(best, "address", "left")
