@@ -79,7 +79,35 @@ def test_line_dedup_finds_all_lines_within_the_bound(spark):
     rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
     found = {r["doc_id"]: r["n_removed"] for r in dedup_lines(docs(spark, rows, "doc_id long, text string")).collect()}
     removed = [found[i] == 1 for i in range(len(lines))]
-    assert not any(r and not w for r, w in zip(removed, want)) and sum(removed) >= 0.95 * sum(want) > 100
+    assert removed == want and sum(want) > 100
+
+
+@pytest.mark.parametrize("together", [200, 1000])
+def test_lines_of_frequent_passages_are_all_compared(spark, monkeypatch, together):
+    """Close lines whose passages stand first in lines that are not close to them."""
+    monkeypatch.setattr(line_dedup, "MOST_TOGETHER", together)
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(10)) for name in "abcd")
+    lines = [f"{a} x y {c}", f"{d} x y {b}", *(f"{a} u{i} v{i} {b}" for i in range(600))]
+    found = {r["doc_id"] for r in dedup_lines(docs(spark, list(enumerate(lines)), "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert found == set(range(3, len(lines)))
+
+
+@pytest.mark.parametrize("share", [0.1, 0.2, 0.28, 1 / 3])
+def test_close_lines_share_a_key(share):
+    rng = random.Random(5)
+    levels = np.array([rng.randrange(20) for _ in range(1 << 16)], np.uint8)
+    close = 0
+    for _ in range(4000):
+        line = [f"w{rng.randrange(30)}" for _ in range(rng.randrange(1, 40))]
+        other = list(line)
+        for _ in range(rng.randint(1, 1 + int(share * len(line)))):  # made up for the test: words added, left out or replaced
+            at = rng.randrange(len(other) + 1)
+            other[at:at + rng.randrange(2)] = [f"x{rng.randrange(9)}"] * rng.randrange(2)
+        if line != other and other and within_edits(*([w.encode() for w in words] for words in (line, other)), share):
+            a, b = (line_dedup.line_keys(*line_dedup.hashed_words(" ".join(words).encode()), share, levels)[0] for words in (line, other))
+            close += 1
+            assert set(a.tolist()) & set(b.tolist())
+    assert close > 500
 
 
 def test_line_dedup_keeps_columns_of_any_name(spark):
