@@ -110,6 +110,14 @@ def test_close_lines_share_a_key(share):
     assert close > 500
 
 
+def test_lines_get_no_more_keys_than_edits_can_touch():
+    """Pairs that stand apart are touched one at a time, so fewer than twice the edits are enough."""
+    rng = np.random.default_rng(6)
+    text = "\n".join(" ".join(f"w{w}" for w in rng.integers(0, 10**6, 50)) for _ in range(200))
+    keys, place = line_dedup.line_keys(*line_dedup.hashed_words(text.encode()), 0.2, np.zeros(1 << 16, np.uint8))
+    assert len(set(place.tolist())) == 200 and len(keys) < 19 * 200
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     rows = [(1, "same line here", "a", "b", 7, "c"), (2, "same line here\nmore", "d", "e", 8, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, doc string, places string, n_removed long, row string")
