@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shipshape.operators import cells
 from shipshape.operators.cells import compare_tables, keyed_tables
 from shipshape.plans import reconciliation
 
@@ -39,3 +40,10 @@ def test_differing_values_are_those_of_the_mismatched_columns(spark, sf001):
     values = reconciliation.compare_rows_detail(spark, sf001).collect()
     assert len(values) == len(want) and {(r["order_id"], r["column_name"]) for r in values} == want
     assert all(r["source_value"] != r["target_value"] for r in values)
+
+
+def test_cells_are_found_by_name(spark):
+    """Whatever the case of their names; the first of a repeated name counts, and a name without a cell gives NULL."""
+    rows = spark.sql("SELECT arrays_zip(column_name, value) AS cells, array('C', 'A', 'B', 'D', NULL) AS names "
+                     "FROM (SELECT array('a', NULL, 'B', 'A', 'c') AS column_name, array('1', '2', NULL, '4', '5') AS value)")
+    assert rows.selectExpr(f"{cells.values_sql('names')} AS v").first()["v"] == ["5", "1", None, None, None]
