@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -133,6 +134,12 @@ def test_long_texts_are_hashed_in_blocks():
     assert list(line_dedup.blocks(None)) == list(line_dedup.blocks("")) == []
 
 
+def test_texts_are_hashed_in_pieces_of_bounded_size():
+    """Hashing needs many times the memory of a piece, in each Python worker."""
+    texts = pd.Series(["A line of some words\n" * 2000] * 100)
+    assert max(len(data) for data, *_ in line_dedup.gathered(texts)) <= 1 << 19
+
+
 def test_fingerprint_follows_its_definition():
     for text in ("", "A b", "The Éé cat\x0bsat on the mat. the cat sat", "x " * 50 + "y z"):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
