@@ -119,6 +119,14 @@ def test_lines_get_no_more_keys_than_edits_can_touch():
     assert len(set(place.tolist())) == 200 and len(keys) < 19 * 200
 
 
+def test_lines_of_the_same_few_words_seldom_meet():
+    """Unrelated lines share many pairs of words by chance, but few longer passages."""
+    rng = np.random.default_rng(7)
+    text = "\n".join(" ".join(f"w{w}" for w in rng.integers(0, 150, 50)) for _ in range(400))
+    keys, _ = line_dedup.line_keys(*line_dedup.hashed_words(text.encode()), 0.2, np.zeros(1 << 16, np.uint8))
+    assert len(set(keys.tolist())) > 0.98 * len(keys)
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     rows = [(1, "same line here", "a", "b", 7, "c"), (2, "same line here\nmore", "d", "e", 8, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, doc string, places string, n_removed long, row string")
